@@ -9,15 +9,15 @@ from marketflow.plans import clickstream as cs
 from marketflow.session import pin_utc
 from marketflow.sources.changes import current_table
 from marketflow.sources.tables import read_table
-from marketflow.sources.visit_actions import parse_visit_actions
+from marketflow.sources import visit_actions as va
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
-    return parse_visit_actions(read_table(spark, root, "visit_actions"))
+    return va.parse_visit_actions(read_table(spark, root, "visit_actions"))
 
 
-def parse_visit_actions_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_visit_actions(spark: SparkSession, root: str) -> DataFrame:
     """Typed visit actions from the raw underscore-separated lines."""
     return _actions(spark, root)
 

@@ -9,7 +9,8 @@ from marketflow.plans import applog_layers as layers
 from marketflow.plans import cdc, orders, serving, stats
 from marketflow.plans import devices as dev
 from marketflow.session import pin_utc
-from marketflow.sources.changes import latest_images, normalize_changes
+from marketflow.sources import changes as cdc_src
+from marketflow.sources.changes import latest_images
 from marketflow.sources.tables import read_table
 
 # Dashboard parameters of the stored jobs.
@@ -24,20 +25,20 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "db_changes")
 
 
-def normalize_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    return normalize_changes(_changes(spark, root))
+def normalize_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cdc_src.normalize_changes(_changes(spark, root))
 
 
 def materialize_current_tables(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.materialize_current_tables(normalize_changes(_changes(spark, root)))
+    return cdc.materialize_current_tables(cdc_src.normalize_changes(_changes(spark, root)))
 
 
 def route_changes_static(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.route_static(normalize_changes(_changes(spark, root)))
+    return cdc.route_static(cdc_src.normalize_changes(_changes(spark, root)))
 
 
 def _routed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return cdc.route_by_rules(normalize_changes(_changes(spark, root)), read_table(spark, root, "route_rules"))
+    return cdc.route_by_rules(cdc_src.normalize_changes(_changes(spark, root)), read_table(spark, root, "route_rules"))
 
 
 def route_changes_by_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -57,14 +58,14 @@ def user_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_users_by_phone(spark: SparkSession, root: str) -> DataFrame:
-    cur = cdc.materialize_current_tables(normalize_changes(_changes(spark, root).where(
+    cur = cdc.materialize_current_tables(cdc_src.normalize_changes(_changes(spark, root).where(
         F.col("topic").endswith(".user_info")))).where(F.col("table") == "user_info")
     users = cur.select(F.col("id").try_cast("bigint").alias("id"), F.col("image")["phone_num"].alias("phone_num"))
     return users.withColumn("bucket", cdc.phone_bucket("phone_num"))
 
 
 def _cell_versions(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.cell_versions(cdc.cells(normalize_changes(_changes(spark, root))))
+    return cdc.cell_versions(cdc.cells(cdc_src.normalize_changes(_changes(spark, root))))
 
 
 def cell_versions(spark: SparkSession, root: str) -> DataFrame:

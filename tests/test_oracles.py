@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import data_dir, diff, duck, duck_rows, spark_rows
 
-ORACLE_MODULES = ["sensors"]
+ORACLE_MODULES = ["sensors", "reports", "payments"]
 
 
 def _cases():
