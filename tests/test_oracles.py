@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import data_dir, diff, duck, duck_rows, spark_rows
 
-ORACLE_MODULES = ["sensors", "reports", "payments", "applog"]
+ORACLE_MODULES = ["sensors", "reports", "payments", "applog", "warehouse"]
 
 
 def _cases():
