@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -18,16 +19,23 @@ def _cases():
             yield pytest.param(m, name, sql, id=name)
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_dir())
+DATASETS = os.environ.get("ORACLE_DATASETS", "sf0.01,odd").split(",")
+_cons: dict = {}
 
 
+def _con(ds):
+    if ds not in _cons:
+        _cons[ds] = duck(data_dir(ds))
+    return _cons[ds]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("module,name,sql", list(_cases()))
-def test_matches_reference_sql(spark, con, module, name, sql):
+def test_matches_reference_sql(spark, dataset, module, name, sql):
     jobs = importlib.import_module(f"marketflow.jobs.{module}")
-    job = getattr(jobs, name, None) or getattr(jobs, name + "_job")
-    got = spark_rows(job(spark, data_dir()))
-    want = duck_rows(con, sql)
-    assert got, "empty result"
+    job = getattr(jobs, name)
+    got = spark_rows(job(spark, data_dir(dataset)))
+    want = duck_rows(_con(dataset), sql)
+    if dataset == "sf0.01":
+        assert got, "empty result"
     assert got == want, diff(got, want)
