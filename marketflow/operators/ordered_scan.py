@@ -15,18 +15,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-class KeyedStep:
-    """State machine for one key: ``push`` rows in order, then ``finish``.
-
-    Both return lists of output tuples in the output schema's column order.
-    """
-
-    def push(self, row: dict) -> list[tuple]:
-        raise NotImplementedError
-
-    def finish(self) -> list[tuple]:
-        return []
+from marketflow.operators.machines import KeyedStep
 
 
 def scan_by_key(df: DataFrame, key: str, order: list[Column], make_step: Callable[[object], KeyedStep],

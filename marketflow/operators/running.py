@@ -6,12 +6,11 @@ which Spark evaluates incrementally in one pass over each sorted partition.
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.ordered_scan import KeyedStep, scan_by_key
+from marketflow.operators.machines import RisingTimer, TopN
+from marketflow.operators.ordered_scan import scan_by_key
 
 
 def _prefix(key: str, order: list[Column]):
@@ -87,19 +86,6 @@ def top_two(df: DataFrame, key: str, col: str, n: int = 2) -> DataFrame:
     return df.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
 
 
-class _TopN(KeyedStep):
-    def __init__(self, k, n, ts, col):
-        self.key, self.n, self.ts, self.col, self.heap = k, n, ts, col, []
-
-    def push(self, row):
-        v = int(row[self.col])
-        if len(self.heap) < self.n:
-            heapq.heappush(self.heap, v)
-        elif v > self.heap[0]:
-            heapq.heapreplace(self.heap, v)
-        return [(self.key, int(row[self.ts]), v, sorted(self.heap, reverse=True))]
-
-
 def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: str, n: int = 3) -> DataFrame:
     """After each row, the n largest values so far (descending, repeats kept).
 
@@ -108,37 +94,11 @@ def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: st
     """
     schema = f"{key} string, {ts} long, {col} int, top{n} array<int>"
     return scan_by_key(df.where(F.col(col).isNotNull()), key, order,
-                       lambda k: _TopN(k, n, ts, col), schema, [key, ts, col])
-
-
-class _Rising(KeyedStep):
-    """Timer machine: a rise arms a timer, a non-rise disarms it, time fires it."""
-
-    def __init__(self, k, delay, ts, col):
-        self.key, self.delay, self.ts, self.col = k, delay, ts, col
-        self.last, self.timer, self.armed_at = 0, None, None
-
-    def push(self, row):
-        out = []
-        t, v = int(row[self.ts]), int(row[self.col])
-        if self.timer is not None and self.timer <= t:
-            out.append((self.key, self.armed_at, self.timer))
-            self.timer = self.armed_at = None
-        if v > self.last and self.timer is None:
-            self.timer, self.armed_at = t + self.delay, t
-        elif v <= self.last:
-            self.timer = self.armed_at = None
-        self.last = v
-        return out
-
-    def finish(self):
-        if self.timer is not None:
-            return [(self.key, self.armed_at, self.timer)]
-        return []
+                       lambda k: TopN(k, n, ts, col), schema, [key, ts, col])
 
 
 def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000) -> DataFrame:
     """Alert when a key's value keeps rising without a drop for ``delay_ms``."""
     schema = f"{key} string, rise_ts long, alert_ts long"
     return scan_by_key(df.where(F.col(col).isNotNull()), key, order,
-                       lambda k: _Rising(k, delay_ms, ts, col), schema, [key, ts, col])
+                       lambda k: RisingTimer(k, delay_ms, ts, col), schema, [key, ts, col])
