@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -190,8 +191,8 @@ def test_daily_sink_is_idempotent(spark):
     stored = spark.read.parquet(path)
     files.daily_document_sink(spark, again, path, "id", "day", existing=stored)
     got = Counter(map(tuple, spark.read.parquet(path).select("id", "day", "body").collect()))
-    assert got == Counter([(1, "2026-03-04", "a"), (2, "2026-03-04", "b2"), (None, "2026-03-05", "n"),
-                           (None, "2026-03-05", "n2")])
+    d4, d5 = dt.date(2026, 3, 4), dt.date(2026, 3, 5)
+    assert got == Counter([(1, d4, "a"), (2, d4, "b2"), (None, d5, "n"), (None, d5, "n2")])
 
 
 def test_upsert_log_latest_wins(spark):
