@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.operators import running, sequences, windows
+from marketflow.operators.positions import neighbour, with_positions
 from marketflow.session import pin_utc
 from marketflow.sources.tables import read_table
 
@@ -40,6 +41,21 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings").select("id", "ts", "vc")
 
 
+def _level_sums() -> dict:
+    """Running sum of levels and running count of non-null levels."""
+    return {"s": F.col("vc").cast("long"), "c": F.when(F.col("vc").isNotNull(), 1).otherwise(0).cast("long")}
+
+
+def _with_level_sums(df: DataFrame) -> DataFrame:
+    return with_positions(df, KEY, "ts", _order(), sums=_level_sums())
+
+
+def _window_sum(prefix: str):
+    """Sum of levels between an earlier row (columns ``prefix``s/c, absent = 0) and this row."""
+    count = F.col("c") - F.coalesce(F.col(prefix + "c"), F.lit(0))
+    return F.when(count > 0, F.col("s") - F.coalesce(F.col(prefix + "s"), F.lit(0))).alias("vc_sum")
+
+
 def _nonnull(spark, root):
     return _readings(spark, root).where(F.col("vc").isNotNull())
 
@@ -61,11 +77,19 @@ def dynamic_session_window_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_tumbling_window(spark: SparkSession, root: str) -> DataFrame:
-    return windows.count_tumbling(_readings(spark, root), KEY, _order(), 2)
+    p = with_positions(_readings(spark, root), KEY, "ts", _order())
+    g = p.withColumn("group_no", F.floor((F.col("pos") - 1) / 2).cast("long") + 1)
+    agg = g.groupBy(KEY, "group_no").agg(F.count(F.lit(1)).alias("_rows"), F.max_by("ts", "pos").alias("last_ts"),
+                                         F.sum("vc").alias("vc_sum"))
+    return agg.where(F.col("_rows") == 2).select(KEY, "group_no", "last_ts", "vc_sum")
 
 
 def count_sliding_window(spark: SparkSession, root: str) -> DataFrame:
-    return windows.count_sliding(_readings(spark, root), KEY, _order(), 5, 2)
+    p = _with_level_sums(_readings(spark, root))
+    j = neighbour(p, KEY, 5, ["s", "c"], "p5_")
+    return j.where(F.col("pos") % 2 == 0).select(
+        KEY, F.col("pos").alias("n"), "ts", F.least(F.col("pos"), F.lit(5)).alias("readings"),
+        _window_sum("p5_"))
 
 
 def window_contents(spark: SparkSession, root: str) -> DataFrame:
@@ -73,14 +97,13 @@ def window_contents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def over_unbounded(spark: SparkSession, root: str) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return _readings(spark, root).select("id", "ts", "vc", F.count(F.lit(1)).over(w).alias("cnt"),
-                                         F.sum("vc").over(w).alias("vc_sum"))
+    p = with_positions(_readings(spark, root), KEY, "ts", _order(), sums=_level_sums(), range_on="ts")
+    return p.select("id", "ts", "vc", F.col("pos").alias("cnt"), F.when(F.col("c") > 0, F.col("s")).alias("vc_sum"))
 
 
 def over_rows(spark: SparkSession, root: str) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy(*_order()).rowsBetween(-2, Window.currentRow)
-    return _readings(spark, root).select("id", "ts", "vc", F.sum("vc").over(w).alias("vc_sum3"))
+    p = _with_level_sums(_readings(spark, root))
+    return neighbour(p, KEY, 3, ["s", "c"], "p3_").select("id", "ts", "vc", _window_sum("p3_").alias("vc_sum3"))
 
 
 def over_time_range(spark: SparkSession, root: str) -> DataFrame:
@@ -89,20 +112,26 @@ def over_time_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
-    return running.running_total(_readings(spark, root), KEY, _order(), "vc").select("id", "ts", "vc", "total")
+    p = with_positions(_readings(spark, root), KEY, "ts", _order(), sums={"total": F.col("vc").cast("long")})
+    return p.select("id", "ts", "vc", "total")
 
 
 def running_average(spark: SparkSession, root: str) -> DataFrame:
-    return running.running_average(_readings(spark, root), KEY, _order(), "vc").select("id", "ts", "vc", "avg_vc")
+    p = _with_level_sums(_readings(spark, root))
+    return p.select("id", "ts", "vc", F.when(F.col("c") > 0, F.col("s") / F.col("c")).cast("double").alias("avg_vc"))
 
 
 def running_max_by(spark: SparkSession, root: str) -> DataFrame:
-    out = running.running_max_by(_nonnull(spark, root), KEY, _order(), "vc", "ts")
-    return out.select("id", "ts", "vc", "max_ts", "max_vc")
+    # Largest level first; among equal levels the earliest (smallest ts) wins.
+    best = F.struct(F.col("vc").alias("v"), (-F.col("ts")).alias("neg_ts"))
+    p = with_positions(_nonnull(spark, root), KEY, "ts", _order(), maxes={"best": best})
+    return p.select("id", "ts", "vc", (-F.col("best.neg_ts")).alias("max_ts"), F.col("best.v").alias("max_vc"))
 
 
 def jump_alert(spark: SparkSession, root: str) -> DataFrame:
-    return running.jump_alerts(_nonnull(spark, root), KEY, _order(), "vc", 10).select("id", "ts", "vc", "prev_vc")
+    p = with_positions(_nonnull(spark, root), KEY, "ts", _order())
+    j = neighbour(p, KEY, 1, ["vc"], "prev_").withColumn("prev_vc", F.coalesce("prev_vc", F.lit(0)).cast("int"))
+    return j.where(F.abs(F.col("vc") - F.col("prev_vc")) > 10).select("id", "ts", "vc", "prev_vc")
 
 
 def running_top_n(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +147,12 @@ def rising_alert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aggregate_changelog(spark: SparkSession, root: str) -> DataFrame:
-    return running.aggregate_changelog(_readings(spark, root), KEY, _order(), "vc")
+    p = with_positions(_readings(spark, root), KEY, "ts", _order(), sums={"total": F.col("vc").cast("long")})
+    prev = F.col("total") - F.coalesce(F.col("vc").cast("long"), F.lit(0))
+    rows = F.when(F.col("pos") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("total").alias("total")))) \
+        .otherwise(F.array(F.struct(F.lit(False).alias("is_add"), prev.alias("total")),
+                           F.struct(F.lit(True).alias("is_add"), F.col("total").alias("total"))))
+    return p.select(KEY, F.col("pos").alias("seq"), F.explode(rows).alias("r")).select(KEY, "seq", "r.is_add", "r.total")
 
 
 def delayed_emit(spark: SparkSession, root: str) -> DataFrame:
@@ -134,19 +168,37 @@ def rank_within(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_next(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_next(_readings(spark, root), KEY, _order(), _high(), _low())
+    p = with_positions(_readings(spark, root), KEY, "ts", _order())
+    j = neighbour(p, KEY, -1, ["ts", "vc"], "b_", how="inner")
+    return j.where(_high() & (F.col("b_vc") < LOW_LEVEL)).select(
+        "id", F.col("ts").alias("a_ts"), F.col("vc").alias("a_vc"), "b_ts", "b_vc")
 
 
 def sequence_followed_by(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_followed_by(_readings(spark, root), KEY, _order_desc(), _high(), _low())
+    # Count lows through each row; a high's first later low is the (count + 1)-th low.
+    p = with_positions(_readings(spark, root), KEY, "ts", _order(),
+                       sums={"lows": F.when(_low(), 1).otherwise(0).cast("long")})
+    lows = p.where(_low()).select(KEY, F.col("lows").alias("k"), F.col("ts").alias("b_ts"), F.col("vc").alias("b_vc"))
+    highs = p.where(_high()).select(KEY, (F.col("lows") + 1).alias("k"), F.col("ts").alias("a_ts"),
+                                    F.col("vc").alias("a_vc"))
+    return highs.join(lows, [KEY, "k"]).select(KEY, "a_ts", "a_vc", "b_ts", "b_vc")
 
 
 def sequence_repeat(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_repeat(_readings(spark, root), KEY, _order(), _high())
+    p = with_positions(_readings(spark, root).where(_high()), KEY, "ts", _order())
+    j = neighbour(p, KEY, -1, ["ts", "vc"], "n_", how="inner")
+    return j.select(KEY, F.col("ts").alias("first_ts"), F.col("n_ts").alias("second_ts"), F.col("vc").alias("first_vc"),
+                    F.col("n_vc").alias("second_vc"))
 
 
 def sequence_group(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_group(_readings(spark, root), KEY, _order(), _high(), _low())
+    p = with_positions(_readings(spark, root), KEY, "ts", _order())
+    j = p.where(_high())
+    for k, name in ((1, "t2"), (2, "t3"), (3, "t4")):
+        cls = (F.col("vc") < LOW_LEVEL) if k % 2 else (F.col("vc") >= HIGH_LEVEL)
+        nxt = p.where(cls).select(KEY, (F.col("pos") - k).alias("pos"), F.col("ts").alias(name))
+        j = j.join(nxt, [KEY, "pos"])
+    return j.select(KEY, F.col("ts").alias("t1"), "t2", "t3", "t4")
 
 
 def sequence_greedy(spark: SparkSession, root: str) -> DataFrame:
