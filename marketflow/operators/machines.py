@@ -171,3 +171,60 @@ class EntryBounce(KeyedStep):
 
     def pending_timer(self):
         return None if self.pending is None else int(self.pending["ts_ms"]) + self.within
+
+
+class VisitorStatRows(KeyedStep):
+    """One device's records in order -> zero-filled visitor-statistics rows.
+
+    Repairs the new-visitor flag (only the first '1' claim keeps it), marks the
+    first entry page of each UTC day as a visit, and emits a bounce for an
+    entry followed by another entry, by nothing within ``within`` ms, or by a
+    page at least ``within`` later.  Output rows are
+    (vc, ch, ar, is_new, ts_ms, uv, pv, sv, uj, dur).
+    """
+
+    DAY_MS = 86_400_000
+
+    def __init__(self, key, within=10_000):
+        self.key, self.within = key, within
+        self.claimed, self.last_visit_day, self.pending = False, None, None
+
+    def _repair(self, claimed):
+        if claimed == "1":
+            if self.claimed:
+                return "0"
+            self.claimed = True
+            return "1"
+        return "0" if claimed == "0" else None
+
+    def push(self, row):
+        is_new = self._repair(row["claimed"])
+        if not row["is_page"]:
+            return []
+        t = int(row["ts_ms"])
+        dims = (row["vc"], row["ch"], row["ar"], is_new)
+        entry = row["last_page_id"] is None
+        out = []
+        if self.pending is not None:
+            if entry or t >= self.pending[1] + self.within:
+                out.append(self.pending[0] + (self.pending[1], 0, 0, 0, 1, 0))
+            self.pending = None
+        dur = row["during_time"]
+        out.append(dims + (t, 0, 1, 1 if entry else 0, 0, 0 if dur is None else int(dur)))
+        if entry:
+            day = t // self.DAY_MS
+            if day != self.last_visit_day:
+                self.last_visit_day = day
+                out.append(dims + (t, 1, 0, 0, 0, 0))
+            self.pending = (dims, t)
+        return out
+
+    def advance(self, watermark):
+        if self.pending is not None and watermark >= self.pending[1] + self.within:
+            dims, t = self.pending
+            self.pending = None
+            return [dims + (t, 0, 0, 0, 1, 0)]
+        return []
+
+    def pending_timer(self):
+        return None if self.pending is None else self.pending[1] + self.within

@@ -36,6 +36,8 @@ class OrderedMachineProcessor(StatefulProcessor):
         self.row_schema, self.order, self.ts_col, self.unit_ms = row_schema, order, ts_col, unit_ms
         self.make_machine, self.out_cols = make_machine, out_cols
         self.names = [f.name for f in row_schema.fields]
+        self.integral = [isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+                         for f in row_schema.fields]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -47,7 +49,9 @@ class OrderedMachineProcessor(StatefulProcessor):
         ts_pos = self.names.index(self.ts_col)
         for pdf in rows:
             for rec in pdf[self.names].itertuples(index=False, name=None):
-                rec = tuple(_py(v) for v in rec)
+                # Nullable integers arrive as floats from pandas; store them as ints.
+                rec = tuple(int(v) if (isint and v is not None) else v
+                            for v, isint in zip(map(_py, rec), self.integral))
                 new.append(rec)
                 times.add(int(rec[ts_pos]) * self.unit_ms)
         if new:
