@@ -22,11 +22,9 @@ def on_day(df: DataFrame, col: str, day: str) -> DataFrame:
 
 
 def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row.
-
-    A global aggregate has exactly one row, so broadcasting it is bounded.
-    """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Attach the single column of a one-row global aggregate as a scalar subquery."""
+    (name,) = one_row.columns
+    return df.withColumn(name, one_row.scalar())
 
 
 def ranked_top(df: DataFrame, order, k: int) -> DataFrame:
