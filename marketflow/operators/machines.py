@@ -228,3 +228,19 @@ class VisitorStatRows(KeyedStep):
 
     def pending_timer(self):
         return None if self.pending is None else self.pending[1] + self.within
+
+
+class RepairFlag(KeyedStep):
+    """One device's records in order: only the first '1' claim keeps the new-visitor flag."""
+
+    def __init__(self, key):
+        self.key, self.claimed = key, False
+
+    def push(self, row):
+        c = row["claimed"]
+        if c == "1":
+            flag = "0" if self.claimed else "1"
+            self.claimed = True
+        else:
+            flag = "0" if c == "0" else None
+        return [(int(row["log_id"]), row["line"], flag)]

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.machines import DelayedEmit, EntryBounce, FailurePairs, PaymentTimeout, RisingTimer
+from marketflow.operators.machines import DelayedEmit, EntryBounce, FailurePairs, PaymentTimeout, RepairFlag, RisingTimer
 from marketflow.plans import applog_layers as layers
 from marketflow.sources import applog
 from marketflow.streaming import runtime
@@ -110,25 +110,45 @@ def bounces(pages: DataFrame, delay: str = "13 seconds") -> DataFrame:
     return out.withColumn("ts", F.timestamp_millis("ts_ms"))
 
 
-def run_detail_layer(spark: SparkSession, raw: DataFrame, out_dir: str, checkpoint: str):
-    """Write quarantine, launch, page and display outputs of each micro-batch.
+def repaired_lines(raw: DataFrame, delay: str = "13 seconds") -> DataFrame:
+    """Usable lines with the repaired new-visitor flag, released per device in (ts, log_id) order.
 
-    The new-visitor repair needs each device's history, so each batch's
-    records are repaired against the claims already stored in ``claims``.
+    Redelivered copies of a line carry the same event time and are dropped
+    while it is within the watermark.
     """
+    rows = (applog.parse_app_log(raw).where("usable").withColumn("ts", F.timestamp_millis(F.col("j.ts")))
+            .withWatermark("ts", delay).dropDuplicatesWithinWatermark(["line"]))
+    flat = rows.select("log_id", "line", F.col("j.common.mid").alias("mid"), F.col("j.ts").alias("ts_ms"),
+                       F.col("j.common.is_new").alias("claimed"))
+    return ordered_stream(flat, "mid", "ts_ms", 1, ["ts_ms", "log_id"], lambda k: RepairFlag(k),
+                          "log_id long, line string, is_new string", ["log_id", "line", "mid", "ts_ms", "claimed"])
+
+
+def run_quarantine(raw: DataFrame, out_dir: str, checkpoint: str):
+    """Malformed lines with their raw text, one folder per micro-batch."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        applog.malformed_lines(batch).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
+
+    return (raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def run_detail_layer(raw: DataFrame, out_dir: str, checkpoint: str, delay: str = "13 seconds"):
+    """Launch, page and display outputs of the repaired records, per micro-batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        recs = applog.flatten_record(applog.parse_app_log(batch.withColumn("received_at", F.lit(None).cast("timestamp"))))
+        recs = recs.withColumnRenamed("claimed", "_claimed").join(batch.select("log_id", "is_new"), "log_id") \
+                   .withColumnRenamed("_claimed", "claimed")
+        rows = layers.detail_rows(recs).drop("ts_ms").persist()
         try:
-            bad = applog.malformed_lines(batch)
-            bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
-            recs = applog.flatten_record(applog.parse_app_log(batch).where("usable"))
-            rows = layers.detail_rows(layers.repair_new_visitor(recs))
             for kind in ("start", "page", "display"):
-                rows.where(F.col("kind") == kind).drop("ts_ms").write.mode("overwrite").parquet(
+                rows.where(F.col("kind") == kind).write.mode("overwrite").parquet(
                     os.path.join(out_dir, kind, f"batch_id={batch_id}"))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return (raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (repaired_lines(raw, delay).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
