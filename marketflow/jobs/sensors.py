@@ -107,9 +107,8 @@ def over_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def over_time_range(spark: SparkSession, root: str) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy("ts").rangeBetween(-3000, Window.currentRow)
-    return _readings(spark, root).select("id", "ts", "vc", F.sum("vc").over(w).alias("vc_sum"))
-
+    out = windows.trailing_range_sum(_readings(spark, root), KEY, "ts", "vc", 3000)
+    return out.select("id", "ts", "vc", "vc_sum")
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
     p = with_positions(_readings(spark, root), KEY, "ts", _order(), sums={"total": F.col("vc").cast("long")})

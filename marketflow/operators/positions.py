@@ -60,7 +60,7 @@ def with_positions(df: DataFrame, key: str, ts: str, order: list[Column], bucket
         out = out.withColumn(name, F.col("_s_before_" + name) + F.col("_s_in_" + name))
     for name in maxes:
         out = out.withColumn(name, F.greatest(F.col("_m_before_" + name), F.col("_m_in_" + name)))
-    drop = [c for c in out.columns if c.startswith("_")]
+    drop = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*drop)
 
 

@@ -73,16 +73,23 @@ def session_windows(df: DataFrame, key: str, ts: str, gap_s: int, aggs: list[Col
             .select(key, F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), *names))
 
 
-def interval_islands(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def interval_islands(df: DataFrame, key: str, start: str, end: str, bucket_ms: int = 60_000) -> DataFrame:
     """Number the islands of overlapping or touching [start, end] spans per key.
 
-    Gaps and islands: a span opens a new island when it starts after every
-    earlier span (by start) has ended.  Adds ``island``.
+    A span opens a new island when it starts after every earlier span (by
+    start, then end) has ended.  Positions, running maxima of the ends and the
+    running count of openings are computed per (key, bucket) with offsets (see
+    ``positions``), so a busy key is not one task.  Adds ``island``.
     """
-    w_prev = Window.partitionBy(key).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
-    w_run = Window.partitionBy(key).orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
-    opened = F.when(F.max(end).over(w_prev).isNull() | (F.col(start) > F.max(end).over(w_prev)), 1).otherwise(0)
-    return df.withColumn("_open", opened).withColumn("island", F.sum("_open").over(w_run)).drop("_open")
+    from marketflow.operators.positions import neighbour, with_positions
+
+    order = [F.col(start), F.col(end)]
+    p = with_positions(df, key, start, order, bucket_ms, maxes={"run_end": F.col(end)})
+    p = neighbour(p, key, 1, ["run_end"], "prev_")
+    opened = F.when(F.col("prev_run_end").isNull() | (F.col(start) > F.col("prev_run_end")), 1).otherwise(0).cast("long")
+    p = p.drop("pos", "run_end").withColumn("_open", opened)
+    isl = with_positions(p.drop("prev_run_end"), key, start, order, bucket_ms, sums={"island": F.col("_open")})
+    return isl.drop("pos", "_open")
 
 
 def dynamic_session_stats(df: DataFrame, key: str = "id", ts: str = "ts", vc: str = "vc") -> DataFrame:
@@ -127,3 +134,21 @@ def window_contents(df: DataFrame, key: str, ts: str, size_s: int, vc: str = "vc
     return (df.groupBy(key, w.alias("w"))
             .agg(F.sort_array(F.collect_list(F.struct(F.col(ts).alias("ts"), F.col(vc).alias("vc")))).alias("contents"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "contents"))
+
+
+def trailing_range_sum(df: DataFrame, key: str, ts: str, col: str, preceding_ms: int,
+                       bucket_ms: int = 60_000, name: str = "vc_sum") -> DataFrame:
+    """Sum of ``col`` over rows of the key with ts in [ts - preceding, ts], per row.
+
+    Windows run per (key, time bucket); rows in the last ``preceding_ms`` of a
+    bucket are also copied into the next bucket as look-back rows, so each
+    row's trailing range is complete inside its own bucket.
+    """
+    if preceding_ms >= bucket_ms:
+        raise ValueError("the trailing range must be shorter than a bucket")
+    b = df.withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms))).withColumn("_ghost", F.lit(False))
+    ghosts = (b.where(F.col(ts) >= (F.col("_b") + 1) * bucket_ms - preceding_ms)
+              .withColumn("_b", F.col("_b") + 1).withColumn("_ghost", F.lit(True)))
+    w = Window.partitionBy(key, "_b").orderBy(ts).rangeBetween(-preceding_ms, 0)
+    return (b.unionByName(ghosts).withColumn(name, F.sum(col).over(w))
+            .where(~F.col("_ghost")).drop("_b", "_ghost"))
