@@ -56,6 +56,13 @@ def _window_sum(prefix: str):
     return F.when(count > 0, F.col("s") - F.coalesce(F.col(prefix + "s"), F.lit(0))).alias("vc_sum")
 
 
+def _segments(spark, root) -> DataFrame:
+    """Readings with ``segment``: the number of low readings before them at the station."""
+    is_low = F.when(_low(), 1).otherwise(0).cast("long")
+    p = with_positions(_readings(spark, root), KEY, "ts", _order(), sums={"lows": is_low})
+    return p.withColumn("segment", F.col("lows") - is_low)
+
+
 def _nonnull(spark, root):
     return _readings(spark, root).where(F.col("vc").isNotNull())
 
@@ -201,12 +208,37 @@ def sequence_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_greedy(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_greedy(_readings(spark, root), KEY, _order(), _high(), _low(), 2, 3)
+    # Readings at offsets 1..3 after each start, joined on (station, position).
+    p = with_positions(_readings(spark, root), KEY, "ts", _order())
+    j = p
+    for k in (1, 2, 3):
+        j = neighbour(j, KEY, -k, ["ts", "vc"], f"n{k}_")
+    hi = [F.col("vc") >= HIGH_LEVEL] + [F.coalesce(F.col(f"n{k}_vc") >= HIGH_LEVEL, F.lit(False)) for k in (1, 2)]
+    lo = {k: F.coalesce(F.col(f"n{k}_vc") < LOW_LEVEL, F.lit(False)) for k in (2, 3)}
+    two = hi[0] & hi[1] & ~hi[2] & lo[2]
+    three = hi[0] & hi[1] & hi[2] & lo[3]
+    return j.where(two | three).select(
+        KEY, F.col("ts").alias("start_ts"),
+        F.when(three, F.col("n2_ts")).otherwise(F.col("n1_ts")).alias("last_a_ts"),
+        F.when(three, 3).otherwise(2).alias("a_count"),
+        F.when(three, F.col("n3_ts")).otherwise(F.col("n2_ts")).alias("b_ts"))
 
 
 def sequence_optional(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_optional(_readings(spark, root), KEY, _order(), _high(), _low())
+    seg = _segments(spark, root)
+    bs = seg.where(_low()).select(KEY, "segment", F.col("ts").alias("b_ts"))
+    w = Window.partitionBy(KEY, "segment").orderBy(*_order())
+    pairs = (seg.where(_high()).select(KEY, "segment", F.col("ts").alias("a1_ts"), F.lead("ts").over(w).alias("a2_ts"))
+             .where(F.col("a2_ts").isNotNull()))
+    lone = bs.select(KEY, "b_ts", F.lit(None).cast("long").alias("a1_ts"), F.lit(None).cast("long").alias("a2_ts"))
+    return lone.unionByName(bs.join(pairs, [KEY, "segment"]).select(KEY, "b_ts", "a1_ts", "a2_ts"))
 
 
 def sequence_until(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_until(_readings(spark, root), KEY, _order(), _high(), _low(), 2)
+    seg = _segments(spark, root)
+    loops = (seg.where(_high()).groupBy(KEY, "segment")
+             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("a_count")))
+    stops = seg.where(_low()).select(KEY, "segment", F.col("ts").alias("stop_ts"))
+    return (loops.where(F.col("a_count") >= 2).join(stops, [KEY, "segment"])
+            .select(KEY, "first_ts", "last_ts", "a_count", "stop_ts"))
+
