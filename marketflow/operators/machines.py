@@ -37,12 +37,20 @@ class TopN(KeyedStep):
         self.key, self.n, self.ts, self.col, self.heap = key, n, ts, col, []
 
     def push(self, row):
+        if "_prior" in row and not getattr(self, "seeded", False):
+            # Start from the largest values of earlier rows handled elsewhere.
+            self.seeded = True
+            for p in row["_prior"] if row["_prior"] is not None else []:
+                self._add(int(p))
         v = int(row[self.col])
+        self._add(v)
+        return [(row.get("_key_out", self.key), int(row[self.ts]), v, sorted(self.heap, reverse=True))]
+
+    def _add(self, v):
         if len(self.heap) < self.n:
             heapq.heappush(self.heap, v)
         elif v > self.heap[0]:
             heapq.heapreplace(self.heap, v)
-        return [(self.key, int(row[self.ts]), v, sorted(self.heap, reverse=True))]
 
 
 class RisingTimer(KeyedStep):

@@ -86,15 +86,27 @@ def top_two(df: DataFrame, key: str, col: str, n: int = 2) -> DataFrame:
     return df.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
 
 
-def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: str, n: int = 3) -> DataFrame:
+def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: str, n: int = 3,
+                  bucket_ms: int = 60_000) -> DataFrame:
     """After each row, the n largest values so far (descending, repeats kept).
 
-    A bounded heap per key, streamed over sorted partitions: linear time, no
-    growing per-row lists.
+    Rows are split per (key, time bucket).  Each bucket's n largest values come
+    from a group-limited ranking (top-k before the shuffle); a running merge of
+    those small per-bucket lists gives the n largest of all earlier buckets,
+    which seeds the bucket's bounded heap.  The heaps then run in parallel.
     """
+    rows = df.where(F.col(col).isNotNull()).withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms)))
+    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(F.desc(col))))
+    tops = ranked.where(F.col("_r") <= n).groupBy(key, "_b").agg(F.collect_list(col).alias("_top"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = tops.select(key, "_b", F.slice(F.sort_array(F.flatten(F.collect_list("_top").over(earlier)), asc=False),
+                                           1, n).alias("_prior"))
+    seeded = (rows.join(prior, [key, "_b"])
+              .withColumn("_kb", F.concat_ws("#", F.col(key).cast("string"), F.col("_b").cast("string")))
+              .withColumnRenamed(key, "_key_out"))
     schema = f"{key} string, {ts} long, {col} int, top{n} array<int>"
-    return scan_by_key(df.where(F.col(col).isNotNull()), key, order,
-                       lambda k: TopN(k, n, ts, col), schema, [key, ts, col])
+    return scan_by_key(seeded, "_kb", order, lambda k: TopN(k, n, ts, col), schema,
+                       ["_kb", "_key_out", ts, col, "_prior"])
 
 
 def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000) -> DataFrame:
