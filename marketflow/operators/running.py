@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.machines import RisingTimer, TopN
 from marketflow.operators.ordered_scan import scan_by_key
+from marketflow.operators.positions import HOT_ROWS, hot_buckets
 
 
 def _prefix(key: str, order: list[Column]):
@@ -87,15 +88,15 @@ def top_two(df: DataFrame, key: str, col: str, n: int = 2) -> DataFrame:
 
 
 def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: str, n: int = 3,
-                  bucket_ms: int = 60_000) -> DataFrame:
+                  bucket_ms: int = 600_000, hot_rows: int = HOT_ROWS) -> DataFrame:
     """After each row, the n largest values so far (descending, repeats kept).
 
-    Rows are split per (key, time bucket).  Each bucket's n largest values come
+    Rows of hot keys are split per (key, time bucket).  Each bucket's n largest values come
     from a group-limited ranking (top-k before the shuffle); a running merge of
     those small per-bucket lists gives the n largest of all earlier buckets,
     which seeds the bucket's bounded heap.  The heaps then run in parallel.
     """
-    rows = df.where(F.col(col).isNotNull()).withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms)))
+    rows = hot_buckets(df.where(F.col(col).isNotNull()), key, ts, bucket_ms, hot_rows)
     ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(F.desc(col))))
     tops = ranked.where(F.col("_r") <= n).groupBy(key, "_b").agg(F.collect_list(col).alias("_top"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -204,3 +204,21 @@ def test_upsert_log_latest_wins(spark):
     cur = files.latest_per_key(spark.read.parquet(path), ["id"], ["ts", "batch_id"])
     assert _set(cur.select("id", "name")) == [(1, "b"), (2, "c")]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_hot_key_split_gives_the_same_answers(spark):
+    from marketflow.operators.positions import neighbour, with_positions
+    from tests.compare import data_dir
+
+    df = spark.read.parquet(f"{data_dir()}/sensor_readings.parquet")
+    order = [F.col("ts"), F.col("vc").asc_nulls_first()]
+    sums = {"s": F.col("vc").cast("long")}
+
+    def run(hot_rows):
+        p = with_positions(df, "id", "ts", order, sums=sums, hot_rows=hot_rows)
+        return Counter(map(tuple, neighbour(p, "id", 1, ["s"], "p_").select("id", "ts", "vc", "pos", "s", "p_s").collect()))
+    assert run(0) == run(10**9)
+    top_split = running.running_top_n(df, "id", order, "ts", "vc", hot_rows=0, bucket_ms=60_000)
+    top_whole = running.running_top_n(df, "id", order, "ts", "vc")
+    assert Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_split.collect()) == \
+        Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_whole.collect())
