@@ -152,3 +152,76 @@ def run_detail_layer(raw: DataFrame, out_dir: str, checkpoint: str, delay: str =
 
     return (repaired_lines(raw, delay).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# Redelivery, joins and keyed upserts on streams.
+
+def dedupe_lines(raw: DataFrame, retention: str = "1 hour") -> DataFrame:
+    """Drop a redelivered line arriving within ``retention`` of its first copy."""
+    return raw.withWatermark("received_at", retention).dropDuplicatesWithinWatermark(["line"])
+
+
+def _pays_and_receipts(order_events: DataFrame, receipts: DataFrame, delay: str):
+    pays = (order_events.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
+            .select("tx_id", "order_id", F.col("event_time").alias("pay_time"))
+            .withColumn("pay_ts", F.timestamp_seconds("pay_time")).withWatermark("pay_ts", delay))
+    recs = (receipts.select(F.col("tx_id").alias("r_tx"), F.col("event_time").alias("receipt_time"), "pay_channel")
+            .withColumn("receipt_ts", F.timestamp_seconds("receipt_time")).withWatermark("receipt_ts", delay))
+    return pays, recs
+
+
+def pay_receipt_interval_join(order_events: DataFrame, receipts: DataFrame, lower_s: int = 5, upper_s: int = 5,
+                              delay: str = "10 seconds") -> DataFrame:
+    """Payments joined to receipts of the same transaction within [-lower, +upper] seconds."""
+    p, r = _pays_and_receipts(order_events, receipts, delay)
+    cond = ((p["tx_id"] == r["r_tx"]) & (r["receipt_ts"] >= p["pay_ts"] - F.expr(f"INTERVAL {lower_s} SECONDS")) &
+            (r["receipt_ts"] <= p["pay_ts"] + F.expr(f"INTERVAL {upper_s} SECONDS")))
+    return p.join(r, cond).select("tx_id", "order_id", "pay_time", "receipt_time", "pay_channel")
+
+
+def pay_receipt_outer_join(order_events: DataFrame, receipts: DataFrame, retention_s: int = 10,
+                           delay: str = "10 seconds") -> DataFrame:
+    """Full outer join within the retention; unmatched rows are emitted once the watermark passes it."""
+    p, r = _pays_and_receipts(order_events, receipts, delay)
+    cond = ((p["tx_id"] == r["r_tx"]) & (r["receipt_ts"] >= p["pay_ts"] - F.expr(f"INTERVAL {retention_s} SECONDS")) &
+            (r["receipt_ts"] <= p["pay_ts"] + F.expr(f"INTERVAL {retention_s} SECONDS")))
+    j = p.join(r, cond, "full_outer")
+    return j.select(F.coalesce("tx_id", "r_tx").alias("tx_id"), "order_id", "pay_time", "receipt_time", "pay_channel")
+
+
+def run_per_batch_word_count(keywords: DataFrame, out_dir: str, checkpoint: str):
+    """Word counts computed separately on each micro-batch of a keyword stream."""
+    from marketflow.functions.text import segment
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        words = batch.select(F.explode(segment("item")).alias("keyword"))
+        (words.groupBy("keyword").agg(F.count(F.lit(1)).alias("count")).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(os.path.join(out_dir, "word_counts", f"batch_id={batch_id}")))
+
+    return (keywords.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def run_keyed_upsert(result: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "update"):
+    """Changed rows of a keyed result per batch into an upsert log (replays overwrite their batch)."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+
+    return (result.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def daily_active_devices(device_log: DataFrame) -> DataFrame:
+    """Running first launch per (device, UTC day): updated rows replace earlier ones downstream."""
+    from marketflow.plans.devices import daily_active_devices as dau
+
+    return dau(device_log)
+
+
+def coupon_alert_windows(device_log: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Alerting coupon windows of a device-event stream (5 min windows every 5 s)."""
+    from marketflow.plans.devices import coupon_abuse_alerts
+
+    ev = device_log.withColumn("_event_ts", F.timestamp_millis("ts")).withWatermark("_event_ts", delay)
+    return coupon_abuse_alerts(ev)
