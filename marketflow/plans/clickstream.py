@@ -69,9 +69,16 @@ def page_conversion(actions: DataFrame, path: tuple[int, ...] = (1, 2, 3, 4, 5,
     transitions counts adjacent (p, q) action pairs inside a session; views
     counts all actions on p.  Steps without a transition are omitted.
     """
+    from marketflow.operators.positions import neighbour, with_positions
+
     steps = [(path[i], path[i + 1]) for i in range(len(path) - 1)]
-    w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    nxt = actions.select("session_id", "page_id", F.lead("page_id").over(w).alias("next_page"))
+    # Positions per session (time-bucketed for a session with an outsized share of
+    # actions); the next action is an equi-join on (session, position + 1).
+    acts = actions.select("session_id", "page_id", "action_time",
+                          F.coalesce(F.unix_millis("action_time"), F.lit(0)).alias("t_ms"))
+    p = with_positions(acts, "session_id", "t_ms", [F.col("action_time"), F.col("page_id")])
+    nxt = neighbour(p, "session_id", -1, ["page_id"], "next_").select(
+        "session_id", "page_id", F.col("next_page_id").alias("next_page"))
     pair_ok = F.lit(False)
     for p, q in steps:
         pair_ok = pair_ok | ((F.col("page_id") == p) & (F.col("next_page") == q))
