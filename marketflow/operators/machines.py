@@ -3,7 +3,7 @@
 A machine sees one key's rows in order through ``push`` and learns that event
 time has reached a point through ``advance`` (a watermark in batch-free
 streams, infinity at the end of a batch input).  ``pending_timer`` tells a
-streaming driver when the machine next wants to be woken.  Machines hold only
+streaming runner when the machine next wants to be woken.  Machines hold only
 small state (a few values or a bounded heap) and pickle cheaply into a state
 store.
 """

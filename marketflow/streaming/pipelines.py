@@ -217,11 +217,3 @@ def daily_active_devices(device_log: DataFrame) -> DataFrame:
     from marketflow.plans.devices import daily_active_devices as dau
 
     return dau(device_log)
-
-
-def coupon_alert_windows(device_log: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Alerting coupon windows of a device-event stream (5 min windows every 5 s)."""
-    from marketflow.plans.devices import coupon_abuse_alerts
-
-    ev = device_log.withColumn("_event_ts", F.timestamp_millis("ts")).withWatermark("_event_ts", delay)
-    return coupon_abuse_alerts(ev)
