@@ -111,7 +111,31 @@ def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: st
 
 
 def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000) -> DataFrame:
-    """Alert when a key's value keeps rising without a drop for ``delay_ms``."""
+    """Alert when a key's value keeps rising without a drop for ``delay_ms``.
+
+    A reading that does not rise clears the timer, so the state restarts at
+    every such reading.  Readings are cut into segments that begin at one
+    (segment 0 begins at the key's first reading, with a previous value of 0);
+    each segment runs its own timer machine, followed by the next segment's
+    first reading, which may only fire the pending timer.  Segments run in
+    parallel however long a key's history is.
+    """
+    from marketflow.operators.positions import neighbour, with_positions
+
+    rows = df.where(F.col(col).isNotNull())
+    p = neighbour(with_positions(rows, key, ts, order), key, 1, [col], "prev_")
+    rise = F.col(col) > F.coalesce(F.col("prev_" + col), F.lit(0))
+    p = p.withColumn("_drop", F.when(rise, 0).otherwise(1).cast("long"))
+    seg = with_positions(p.drop("pos"), key, ts, order, sums={"segment_no": F.col("_drop")})
+    # The first reading of each segment seeds the machine with its own value.
+    seg = seg.withColumn("_seed", F.when(F.col("_drop") == 1, F.col(col))).withColumn("_terminator", F.lit(False))
+    term = (seg.where(F.col("_drop") == 1).withColumn("segment_no", F.col("segment_no") - 1)
+            .withColumn("_seed", F.lit(None).cast("int")).withColumn("_terminator", F.lit(True)))
+    both = seg.unionByName(term).withColumn(
+        "_ks", F.concat_ws("#", F.col(key).cast("string"), F.col("segment_no").cast("string")))
+    both = both.withColumn("_key_out", F.col(key))
     schema = f"{key} string, rise_ts long, alert_ts long"
-    return scan_by_key(df.where(F.col(col).isNotNull()), key, order,
-                       lambda k: RisingTimer(k, delay_ms, ts, col), schema, [key, ts, col])
+    # Within a segment the terminator sorts last: it is the next segment's first reading.
+    ordering = [F.col("_terminator")] + order
+    return scan_by_key(both, "_ks", ordering, lambda k: RisingTimer(k, delay_ms, ts, col), schema,
+                       ["_ks", "_key_out", ts, col, "_seed", "_terminator"])
