@@ -69,10 +69,6 @@ class RisingTimer(KeyedStep):
         t, v = int(row[self.ts]), int(row[self.col])
         self.out_key = row.get("_key_out", self.key)
         out = self._fire() if self.timer is not None and self.timer <= t else []
-        if row.get("_terminator"):
-            # The next segment's first reading: it can only fire the pending timer.
-            self.timer = self.armed_at = None
-            return out
         seed = row.get("_seed")
         # A missing seed arrives as None, or as NaN from a nullable pandas column.
         if seed is not None and seed == seed and not getattr(self, "seeded", False):

@@ -110,32 +110,44 @@ def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: st
                        ["_kb", "_key_out", ts, col, "_prior"])
 
 
-def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000) -> DataFrame:
+def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000,
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
     """Alert when a key's value keeps rising without a drop for ``delay_ms``.
 
-    A reading that does not rise clears the timer, so the state restarts at
-    every such reading.  Readings are cut into segments that begin at one
-    (segment 0 begins at the key's first reading, with a previous value of 0);
-    each segment runs its own timer machine, followed by the next segment's
-    first reading, which may only fire the pending timer.  Segments run in
-    parallel however long a key's history is.
+    Keys up to ``hot_rows`` readings run one timer machine each over their
+    sorted rows.  Hot keys are cut into segments that run in parallel (see
+    ``_segmented_rising``).
+    """
+    rows = df.where(F.col(col).isNotNull())
+    # At most rows / hot_rows keys qualify, so the list is small by construction.
+    hot = [r[0] for r in rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select(key).collect()]
+    schema = f"{key} string, rise_ts long, alert_ts long"
+    cold = rows.where(~F.col(key).isin(*hot)) if hot else rows
+    plain = scan_by_key(cold, key, order, lambda k: RisingTimer(k, delay_ms, ts, col), schema, [key, ts, col])
+    if not hot:
+        return plain
+    return plain.unionByName(_segmented_rising(rows.where(F.col(key).isin(*hot)), key, order, ts, col, delay_ms))
+
+
+def _segmented_rising(rows: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int) -> DataFrame:
+    """Rising alerts of hot keys, one machine per segment.
+
+    A reading that does not rise fires a due timer and then clears it, so the
+    state restarts after every such reading.  Segments end at one; each runs
+    its own machine seeded with the reading before the segment (0 at the
+    start of a key).
     """
     from marketflow.operators.positions import neighbour, with_positions
 
-    rows = df.where(F.col(col).isNotNull())
-    p = neighbour(with_positions(rows, key, ts, order), key, 1, [col], "prev_")
-    rise = F.col(col) > F.coalesce(F.col("prev_" + col), F.lit(0))
-    p = p.withColumn("_drop", F.when(rise, 0).otherwise(1).cast("long"))
-    seg = with_positions(p.drop("pos"), key, ts, order, sums={"segment_no": F.col("_drop")})
-    # The first reading of each segment seeds the machine with its own value.
-    seg = seg.withColumn("_seed", F.when(F.col("_drop") == 1, F.col(col))).withColumn("_terminator", F.lit(False))
-    term = (seg.where(F.col("_drop") == 1).withColumn("segment_no", F.col("segment_no") - 1)
-            .withColumn("_seed", F.lit(None).cast("int")).withColumn("_terminator", F.lit(True)))
-    both = seg.unionByName(term).withColumn(
-        "_ks", F.concat_ws("#", F.col(key).cast("string"), F.col("segment_no").cast("string")))
-    both = both.withColumn("_key_out", F.col(key))
+    p = neighbour(with_positions(rows, key, ts, order, hot_rows=0), key, 1, [col], "prev_")
+    p = p.withColumn("_seed", F.coalesce(F.col("prev_" + col), F.lit(0)).cast("int"))
+    p = p.withColumn("_drop", F.when(F.col(col) > F.col("_seed"), 0).otherwise(1).cast("long")).drop("pos")
+    seg = with_positions(p, key, ts, order, sums={"segment_no": F.col("_drop")}, hot_rows=0)
+    # A non-rising reading closes the segment it belongs to.
+    seg = (seg.withColumn("segment_no", F.col("segment_no") - F.col("_drop"))
+           .withColumn("_ks", F.concat_ws("#", F.col(key).cast("string"), F.col("segment_no").cast("string")))
+           .withColumn("_key_out", F.col(key)))
     schema = f"{key} string, rise_ts long, alert_ts long"
-    # Within a segment the terminator sorts last: it is the next segment's first reading.
-    ordering = [F.col("_terminator")] + order
-    return scan_by_key(both, "_ks", ordering, lambda k: RisingTimer(k, delay_ms, ts, col), schema,
-                       ["_ks", "_key_out", ts, col, "_seed", "_terminator"])
+    return scan_by_key(seg, "_ks", order, lambda k: RisingTimer(k, delay_ms, ts, col), schema,
+                       ["_ks", "_key_out", ts, col, "_seed"])

@@ -222,3 +222,6 @@ def test_hot_key_split_gives_the_same_answers(spark):
     top_whole = running.running_top_n(df, "id", order, "ts", "vc")
     assert Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_split.collect()) == \
         Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_whole.collect())
+    rise_split = running.rising_alerts(df, "id", order, "ts", "vc", 5000, hot_rows=0)
+    rise_whole = running.rising_alerts(df, "id", order, "ts", "vc", 5000)
+    assert Counter(map(tuple, rise_split.collect())) == Counter(map(tuple, rise_whole.collect()))
