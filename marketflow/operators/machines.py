@@ -193,7 +193,7 @@ class VisitorStatRows(KeyedStep):
     first entry page of each UTC day as a visit, and emits a bounce for an
     entry followed by another entry, by nothing within ``within`` ms, or by a
     page at least ``within`` later.  Output rows are
-    (vc, ch, ar, is_new, ts_ms, uv, pv, sv, uj, dur).
+    (vc, ch, ar, is_new, ts_ms, uv, pv, sv, uj, dur, log_id, mid).
     """
 
     DAY_MS = 86_400_000
@@ -210,33 +210,36 @@ class VisitorStatRows(KeyedStep):
             return "1"
         return "0" if claimed == "0" else None
 
+    def _bounce(self):
+        dims, t, log_id = self.pending
+        self.pending = None
+        return dims + (t, 0, 0, 0, 1, 0, log_id, self.key)
+
     def push(self, row):
         is_new = self._repair(row["claimed"])
         if not row["is_page"]:
             return []
-        t = int(row["ts_ms"])
+        t, log_id = int(row["ts_ms"]), int(row["log_id"])
         dims = (row["vc"], row["ch"], row["ar"], is_new)
         entry = row["last_page_id"] is None
         out = []
         if self.pending is not None:
             if entry or t >= self.pending[1] + self.within:
-                out.append(self.pending[0] + (self.pending[1], 0, 0, 0, 1, 0))
+                out.append(self._bounce())
             self.pending = None
         dur = row["during_time"]
-        out.append(dims + (t, 0, 1, 1 if entry else 0, 0, 0 if dur is None else int(dur)))
+        out.append(dims + (t, 0, 1, 1 if entry else 0, 0, 0 if dur is None else int(dur), log_id, self.key))
         if entry:
             day = t // self.DAY_MS
             if day != self.last_visit_day:
                 self.last_visit_day = day
-                out.append(dims + (t, 1, 0, 0, 0, 0))
-            self.pending = (dims, t)
+                out.append(dims + (t, 1, 0, 0, 0, 0, log_id, self.key))
+            self.pending = (dims, t, log_id)
         return out
 
     def advance(self, watermark):
         if self.pending is not None and watermark >= self.pending[1] + self.within:
-            dims, t = self.pending
-            self.pending = None
-            return [dims + (t, 0, 0, 0, 1, 0)]
+            return [self._bounce()]
         return []
 
     def pending_timer(self):

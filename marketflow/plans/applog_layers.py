@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.timecols import ms_to_utc_date
 from marketflow.operators.lateness import arrival_watermark
 from marketflow.operators.neighbours import next_within_horizon
 from marketflow.sources import applog
@@ -71,7 +72,7 @@ def page_rows(recs: DataFrame) -> DataFrame:
 
 def unique_visits(pages: DataFrame) -> DataFrame:
     """First entry page of each device on each UTC day (smallest ts, log_id)."""
-    entries = pages.where(F.col("last_page_id").isNull()).withColumn("visit_date", F.to_date(F.col("ts")))
+    entries = pages.where(F.col("last_page_id").isNull()).withColumn("visit_date", ms_to_utc_date("ts_ms"))
     first = entries.groupBy("mid", "visit_date").agg(
         F.min(F.struct("ts_ms", "log_id", "ts", "ch", "ar", "vc", "is_new")).alias("f"))
     return first.select("mid", "visit_date", "f.log_id", "f.ts", "f.ch", "f.ar", "f.vc", "f.is_new")
