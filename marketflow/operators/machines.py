@@ -260,3 +260,45 @@ class RepairFlag(KeyedStep):
         else:
             flag = "0" if c == "0" else None
         return [(int(row["log_id"]), row["line"], flag)]
+
+
+class ReconcilePairs(KeyedStep):
+    """Payments and receipts of one transaction in event-time order, matched first in, first out.
+
+    FIFO matching in time order pairs the k-th payment with the k-th receipt.
+    A side left without a partner ``retention`` after its time is reported
+    alone.  Output rows are (tx_id, status, order_id, pay_time, pay_channel,
+    receipt_time).
+    """
+
+    def __init__(self, key, retention):
+        self.key, self.retention = key, retention
+        self.pays, self.receipts = [], []
+
+    def push(self, row):
+        t = int(row["t"])
+        if row["kind"] == "pay":
+            if self.receipts:
+                r_t, ch = self.receipts.pop(0)
+                return [(self.key, "matched", int(row["order_id"]), t, ch, r_t)]
+            self.pays.append((t, int(row["order_id"])))
+        else:
+            if self.pays:
+                p_t, oid = self.pays.pop(0)
+                return [(self.key, "matched", oid, p_t, row["pay_channel"], t)]
+            self.receipts.append((t, row["pay_channel"]))
+        return []
+
+    def advance(self, watermark):
+        out = []
+        while self.pays and self.pays[0][0] + self.retention <= watermark:
+            p_t, oid = self.pays.pop(0)
+            out.append((self.key, "pay_only", oid, p_t, None, None))
+        while self.receipts and self.receipts[0][0] + self.retention <= watermark:
+            r_t, ch = self.receipts.pop(0)
+            out.append((self.key, "receipt_only", None, None, ch, r_t))
+        return out
+
+    def pending_timer(self):
+        times = [p[0] for p in self.pays[:1]] + [r[0] for r in self.receipts[:1]]
+        return min(times) + self.retention if times else None

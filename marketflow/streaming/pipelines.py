@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.machines import DelayedEmit, EntryBounce, FailurePairs, PaymentTimeout, RepairFlag, RisingTimer
+from marketflow.operators.machines import (DelayedEmit, EntryBounce, FailurePairs, PaymentTimeout, ReconcilePairs,
+                                           RepairFlag, RisingTimer)
 from marketflow.plans import applog_layers as layers
 from marketflow.sources import applog
 from marketflow.streaming import runtime
@@ -217,3 +218,21 @@ def daily_active_devices(device_log: DataFrame) -> DataFrame:
     from marketflow.plans.devices import daily_active_devices as dau
 
     return dau(device_log)
+
+
+def reconcile_payments(order_events: DataFrame, receipts: DataFrame, retention_s: int = 900,
+                       delay: str = "10 seconds") -> DataFrame:
+    """Pair payments and receipts per transaction; report either side alone after the retention.
+
+    Each input is watermarked before the union, so the slower one governs.
+    """
+    pays = (order_events.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
+            .select("tx_id", F.lit("pay").alias("kind"), F.col("event_time").alias("t"), "order_id",
+                    F.lit(None).cast("string").alias("pay_channel")))
+    recs = receipts.select("tx_id", F.lit("receipt").alias("kind"), F.col("event_time").alias("t"),
+                           F.lit(None).cast("long").alias("order_id"), "pay_channel")
+    both = with_event_time(pays, "t", "s", delay).unionByName(with_event_time(recs, "t", "s", delay))
+    return ordered_stream(both, "tx_id", "t", 1000, ["t", "order_id", "pay_channel"],
+                          lambda k: ReconcilePairs(k, retention_s),
+                          "tx_id string, status string, order_id long, pay_time long, pay_channel string, "
+                          "receipt_time long", ["tx_id", "kind", "t", "order_id", "pay_channel"])
