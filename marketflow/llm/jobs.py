@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, licences, line_dedup, packing, quality_rules, site_quality, token_store, toxicity
+from marketflow.llm import decontamination, language_model, licences, line_dedup, near_duplicates as near, packing, quality_rules, site_quality, token_store, toxicity
 from marketflow.llm.tokens import tokenizer_path
 from marketflow.sources.tables import read_table
 
@@ -49,3 +49,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the licence sentences it has, in order, and the licences they name."""
     return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the class of copies and near copies it belongs to, named by its smallest doc_id."""
+    return near.near_duplicates(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability under word counts and under a recurrent model, both learned from the corpus."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
