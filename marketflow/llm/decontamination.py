@@ -14,7 +14,7 @@ WINDOW = 10
 SHINGLE = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BREAKS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-MOST_SLOTS = 1 << 24
+MOST_SLOTS = 1 << 22
 
 
 def words(text: str) -> Column:
@@ -28,11 +28,11 @@ def shingle(at: Column, size: int, column: str = "words") -> Column:
 
 
 class SlotFilter:
-    """Two-probe Bloom filter as one binary constant with a byte per slot, so the scan itself can test a hash."""
+    """Three-probe Bloom filter as one binary constant with a byte per slot, so the scan itself can test a hash."""
 
     def __init__(self, hashes: DataFrame):
         n = hashes.count()
-        self.slots = min(MOST_SLOTS, max(1 << 16, 1 << (256 * n).bit_length()))
+        self.slots = min(MOST_SLOTS, max(1 << 16, 1 << (24 * n).bit_length()))
         table = bytearray(self.slots)
         # No more rows than slots can arrive here.
         for row in hashes.select(F.explode(F.array(*self.places(F.col("hash")))).alias("slot")).distinct().toLocalIterator():
@@ -40,7 +40,7 @@ class SlotFilter:
         self.table = F.lit(table)
 
     def places(self, value: Column) -> list[Column]:
-        return [F.shiftrightunsigned(value, shift).bitwiseAND(F.lit(self.slots - 1)).cast("int") for shift in (0, 32)]
+        return [F.shiftrightunsigned(value, shift).bitwiseAND(F.lit(self.slots - 1)).cast("int") for shift in (0, 21, 42)]
 
     def maybe(self, value: Column) -> Column:
         return reduce(and_, (F.substring(self.table, slot + 1, F.lit(1)) == F.lit(bytearray(b"\1")) for slot in self.places(value)))
