@@ -145,19 +145,19 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def shingles_of(texts: DataFrame) -> DataFrame:
-    """``text_key`` and the 32-bit shingle hashes of texts whose key is the ``wanted`` one."""
+    """``text_key`` and the shingle hashes of texts whose key is the ``wanted`` one."""
 
     def make():
         def step(batch):
             owner, hashed, digests = shingle_sets(batch.column("text"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))]), pa.int32())
-            sets = pa.ListArray.from_arrays(offsets, pa.array((hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            sets = pa.ListArray.from_arrays(offsets, pa.array(hashed.view(np.int64)))
             keys = pa.array(np.frombuffer(b"".join(digests), "<i8"))
             return pa.RecordBatch.from_arrays([keys, sets], ["text_key", "shingles"]).filter(pc.equal(keys, batch.column("wanted")))
 
         return step
 
-    return map_texts(texts, make, "text_key long, shingles array<int>")
+    return map_texts(texts, make, "text_key long, shingles array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -183,55 +183,67 @@ def components(links: DataFrame) -> DataFrame:
     return settled(stars.union(stars.select(F.col("label").alias("node"), "label")).distinct())
 
 
+def linkable(sets: DataFrame, similarity: float) -> DataFrame:
+    """Texts that can have a link at all, with ``size`` and ``common``, the number of shingles that other texts have too.
+
+    Shingles that no other candidate has lie outside every intersection, so a heavily edited copy drops out here.
+    """
+    single = (sets.select("text_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key")).where("texts = 1")
+              .groupBy("text_key").agg(F.count("*").alias("single")))
+    sized = sets.select("text_key", F.size("shingles").alias("size")).join(single, "text_key", "left")
+    sized = sized.select("text_key", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("common"))
+    return sized.where(F.col("common") >= similarity * F.col("size"))
+
+
 def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
     """Components of texts (text_key) whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
-    Texts that share a band meet in its bucket. Each bucket first compares everyone with one member. Buckets whose
-    members don't all belong together by then go on with eight times as many members in each turn, up to all, so
-    large groups of copies settle after few comparisons and no link inside a bucket is lost.
+    Texts that share a band meet in its bucket. Each bucket first compares everyone with the member that has most
+    in common with others, as an original has. Buckets whose members don't all belong together by then go on with
+    eight times as many members in each turn, up to all, so large groups of copies settle after few comparisons and
+    no link inside a bucket is lost. Pairs whose counts rule a link out are not compared.
     """
-    members = (marks.select("text_key", F.explode("bands").alias("bucket")).distinct())
-    members = settled(members)
-    full = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = settled(members.join(full, "bucket"))
+    met = settled(marks.select("text_key", F.explode("bands").alias("bucket")).distinct())
+    count = F.count("*").alias("n")
+    met = settled(met.join(met.groupBy("bucket").agg(count).where("n > 1"), "bucket").drop("n"))
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    keys = members.select("text_key").distinct().join(marks.groupBy("text_key").agg(F.min(ids).alias("id")), "text_key")
+    keys = met.select("text_key").distinct().join(marks.groupBy("text_key").agg(F.min(ids).alias("id")), "text_key")
     texts = docs.select(ids.alias("id"), "text").join(keys.select("id", F.col("text_key").alias("wanted")), "id").select("wanted", "text")
     sets = settled(shingles_of(texts).dropDuplicates(["text_key"]).withColumn("shingles", F.array_distinct("shingles")))
+    members = met.join(linkable(sets, similarity), "text_key")
+    members = members.join(members.groupBy("bucket").agg(count).where("n > 1"), "bucket")
+    state = settled(members.withColumn("label", F.col("text_key")))
 
     links, labels, pivots = None, None, 1
     while True:
-        if labels is None:
-            state = members.withColumn("label", F.col("text_key"))
-        else:
-            state = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
-            mixed = state.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
-            state = settled(state.join(mixed, "bucket"))
-            members = state.drop("label")
-            if state.isEmpty():
-                break
+        order = F.xxhash64("text_key", "bucket", F.lit(pivots))
         if pivots == 1:
-            lead = state.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("text_key", "bucket").alias("order"), "text_key", "label")).alias("p"))
-            lead = lead.select("bucket", "p.*")
+            best = F.max(F.struct((F.col("common") / F.col("size")).alias("share"), order.alias("order"), "text_key", "size", "common", "label"))
+            lead = state.groupBy("bucket").agg(best.alias("p")).select("bucket", "p.*")
         else:
-            draw = F.pmod(F.xxhash64("text_key", "bucket", F.lit(pivots)), F.lit(1 << 30)) / float(1 << 30)
+            draw = F.pmod(order, F.lit(1 << 30)) / float(1 << 30)
             lead = state.where((F.col("n") <= 4 * pivots) | (draw < pivots / F.col("n")))
-        lead = lead.select("bucket", F.col("text_key").alias("b"), F.col("label").alias("label_b"))
-        pairs = (state.join(lead, "bucket").where(F.col("label") != F.col("label_b"))
-                 .select(F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct())
-        alike = F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right"))
+        lead = lead.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("text_key", "size", "common", "label")))
+        most = F.least("common", "common_b")
+        possible = (F.col("label") != F.col("label_b")) & (most >= similarity * (F.col("size") + F.col("size_b") - most))
+        pairs = (state.join(lead, (state["bucket"] == lead["bucket"]) & possible)
+                 .select(F.least("text_key", "text_key_b").alias("a"), F.greatest("text_key", "text_key_b").alias("b")).distinct())
         shared = F.size(F.array_intersect("left", "right"))
-        found = (pairs.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("left")), "a")
-                 .join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("right")), "b")
-                 .where(alike).where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"))
-        found = settled(found)
-        links = found if links is None else links.union(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))).union(found)
-        labels = components(links)
-        links = found
-        # Buckets that have compared all their pairs are done.
-        members = members.where(F.col("n") > (2 if pivots == 1 else 4 * pivots))
+        found = settled(pairs.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("left")), "a")
+                        .join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("right")), "b")
+                        .where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"))
+        links = found if labels is None else found.union(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
+        if labels is None or not found.isEmpty():
+            labels = components(links)
+        # Buckets that have compared all their pairs are done, and so are those whose members belong together.
+        open_ = state.where(F.col("n") > (2 if pivots == 1 else 4 * pivots)).drop("label")
+        open_ = open_.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
+        mixed = open_.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
+        state = settled(open_.join(mixed, "bucket"))
+        if state.isEmpty():
+            return labels
         pivots *= 8
-    return labels
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
