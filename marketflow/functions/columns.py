@@ -43,7 +43,8 @@ def derive_array_columns(df: DataFrame, col: str, other: str | None = None) -> D
         F.array_max(a).alias("max"), F.aggregate(a, F.lit(0).cast("long"), lambda s, x: s + x).alias("sum"),
         F.aggregate(a, F.lit(1).cast("long"), lambda s, x: s * x).alias("product"),
         F.filter(a, lambda x: x % 2 == 0).alias("evens"), F.transform(a, lambda x: x * 2).alias("doubled"),
-        F.arrays_zip(a, F.slice(a, 2, 1_000_000)).alias("sliding_pairs"),
+        F.arrays_zip(F.slice(a, F.lit(1), F.greatest(F.size(a) - 1, F.lit(0))),
+                     F.slice(a, F.lit(2), F.greatest(F.size(a) - 1, F.lit(0)))).alias("sliding_pairs"),
         F.aggregate(a, F.lit(""), lambda s, x: F.concat(s, x.cast("string"))).alias("fold_left"),
         F.aggregate(F.reverse(a), F.lit(""), lambda s, x: F.concat(s, x.cast("string"))).alias("fold_right"))
     if other:

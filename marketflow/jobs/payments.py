@@ -30,3 +30,8 @@ def login_failure_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 def order_payment_timeout(spark: SparkSession, root: str) -> DataFrame:
     return pm.order_payment_timeout(read_table(spark, root, "order_events"))
+
+
+def guessed_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Successful logins that look guessed: they follow repeated failures within a minute."""
+    return pm.guessed_logins(read_table(spark, root, "logins"))

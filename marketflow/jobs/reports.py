@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketflow.operators.relational import best_scores as two_best_grades
+from marketflow.operators.relational import traffic_totals as phone_traffic
+from marketflow.operators.relational import weighted_word_count as weighted_words
 from marketflow.plans import clickstream as cs
 from marketflow.session import pin_utc
 from marketflow.sources.changes import current_table
@@ -74,3 +77,28 @@ def page_view_count(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_visitor_count(spark: SparkSession, root: str) -> DataFrame:
     return cs.unique_visitor_count(read_table(spark, root, "user_behavior"))
+
+
+def weighted_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """The three search words with most weight; a search weighs as many actions as its session has."""
+    actions = _actions(spark, root).select("session_id", "search_keyword")
+    sizes = actions.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(F.count("*").alias("actions"))
+    searches = actions.where(F.col("search_keyword").isNotNull()).join(sizes, "session_id", "left")
+    top = weighted_words(searches.withColumn("actions", F.coalesce("actions", F.lit(1))), "search_keyword", "actions")
+    ranks = Window.orderBy(F.desc("weight"), "word")  # three rows
+    return top.select(F.row_number().over(ranks).cast("int").alias("rank"), "word", "weight")
+
+
+def traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Upload, download and total bytes of each phone."""
+    return phone_traffic(read_table(spark, root, "traffic_log"))
+
+
+def best_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Number of courses and two best grades of each student."""
+    return two_best_grades(read_table(spark, root, "course_results"))
+
+
+def hot_items(spark: SparkSession, root: str) -> DataFrame:
+    """The three most viewed items of the past hour, for every five minutes."""
+    return cs.hot_items(read_table(spark, root, "user_behavior"))

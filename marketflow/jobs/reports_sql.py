@@ -113,6 +113,29 @@ WORD_COUNT = _ACTIONS + """
 SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL
 """
 
+TRAFFIC_TOTALS = r"""
+WITH f AS (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM traffic_log),
+     b AS (SELECT f[2] AS phone, f[-3] AS up, f[-2] AS down FROM f WHERE len(f) >= 5),
+     n AS (SELECT phone, try_cast(up AS BIGINT) AS up, try_cast(down AS BIGINT) AS down FROM b
+           WHERE regexp_full_match(up, '[0-9]+') AND regexp_full_match(down, '[0-9]+'))
+SELECT phone, sum(up)::BIGINT, sum(down)::BIGINT, sum(up + down)::BIGINT FROM n
+WHERE up <= 2147483647 AND down <= 2147483647 GROUP BY phone
+"""
+
+BEST_SCORES = """
+SELECT student, count(DISTINCT course), max(grade),
+       CASE WHEN count(DISTINCT course) > 1 THEN list_sort(list(grade), 'DESC')[2] END
+FROM course_results WHERE grade IS NOT NULL GROUP BY student
+"""
+
+HOT_ITEMS = """
+WITH w AS (SELECT unnest(range((ts // 300) * 300 - 3300, (ts // 300) * 300 + 1, 300)) AS s, item_id
+           FROM user_behavior WHERE behavior = 'pv'),
+     c AS (SELECT s, item_id, count(*) AS views FROM w GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY views DESC, item_id) AS rank FROM c)
+SELECT make_timestamp(s * 1000000), make_timestamp((s + 3600) * 1000000), rank, item_id, views FROM r WHERE rank <= 3
+"""
+
 ORACLES = {
     "parse_visit_actions": PARSE_VISIT_ACTIONS,
     "top_categories": TOP_CATEGORIES,
@@ -127,4 +150,7 @@ ORACLES = {
     "unique_visitor_count": UNIQUE_VISITOR_COUNT,
     "top_words_per_city": TOP_WORDS_PER_CITY,
     "word_count": WORD_COUNT,
+    "traffic_totals": TRAFFIC_TOTALS,
+    "best_scores": BEST_SCORES,
+    "hot_items": HOT_ITEMS,
 }

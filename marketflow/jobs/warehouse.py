@@ -222,3 +222,32 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def hourly_vs_yesterday(spark: SparkSession, root: str) -> DataFrame:
     return serving.hourly_vs_yesterday(dev.daily_active_devices(_devices(spark, root)),
                                        orders.order_revenue_facts(_changes(spark, root)), REPORT_DAY)
+
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new devices that come back a given number of days later."""
+    return dev.device_retention(_devices(spark, root))
+
+
+def cell_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Cells after removing the newest price of every SKU, all e-mail addresses, and the rows that the shop deleted."""
+    changes = cdc_src.normalize_changes(_changes(spark, root))
+    cells = cdc.cell_versions(cdc.cells(changes))
+    at = lambda scope, family, name: (cells.where((F.col("family") == family) & (F.col("qualifier") == name))
+                                      .select(F.lit(scope).alias("scope"), "row_key", "family", "qualifier").distinct())
+    gone = changes.where(F.col("op") == "delete").select(F.lit("family").alias("scope"), F.col("before")["id"].alias("row_key"),
+                                                         F.col("table").alias("family"), F.lit(None).cast("string").alias("qualifier")).distinct()
+    return cdc.cell_delete(cells, at("newest", "sku_info", "price").union(at("column", "user_info", "email")).union(gone)).select(
+        "row_key", "family", "qualifier", "rank", "version", "value")
+
+
+def cogroup_orders_details(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders and current order details side by side, per order id."""
+    raw = _changes(spark, root)
+    field = lambda name, kind: F.col("image")[name].try_cast(kind).alias(name)
+    order = F.struct(field("id", "bigint"), field("user_id", "bigint"), field("order_status", "string"), field("total_amount", "decimal(16,2)"))
+    detail = F.struct(field("id", "bigint"), field("sku_id", "bigint"), field("sku_num", "bigint"), field("split_total_amount", "decimal(16,2)"))
+    heads = cdc_src.current_table(raw, "order_info").select(field("id", "bigint").alias("order_id"), order.alias("o"))
+    lines = cdc_src.current_table(raw, "order_detail").select(field("order_id", "bigint"), detail.alias("d"))
+    both = heads.unionByName(lines, allowMissingColumns=True)
+    return both.groupBy("order_id").agg(F.sort_array(F.collect_list("o")).alias("orders"), F.sort_array(F.collect_list("d")).alias("details"))

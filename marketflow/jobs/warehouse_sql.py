@@ -129,7 +129,7 @@ wide AS (
          CAST(floor(date_diff('day', TRY_CAST(du.m['birthday'] AS DATE), DATE '2026-03-09') / 365) AS INTEGER)
            AS user_age,
          dp.m['name'] AS province_name, dp.m['area_code'] AS province_area_code, dp.m['iso_code'] AS province_iso_code,
-         dp.m['iso_3166_2'] AS province_3166_2_code, coalesce(ds.m['sku_name'], di.sku_name) AS sku_name,
+         dp.m['iso_3166_2'] AS province_3166_2_code, ds.m['sku_name'] AS sku_name,
          TRY_CAST(ds.m['spu_id'] AS BIGINT) AS spu_id, dspu.m['spu_name'] AS spu_name,
          TRY_CAST(ds.m['tm_id'] AS BIGINT) AS tm_id, dtm.m['tm_name'] AS tm_name,
          TRY_CAST(ds.m['category3_id'] AS BIGINT) AS category3_id, dc3.m['name'] AS category3_name

@@ -18,28 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MS = 60_000
-# Keys with more rows than this are split into time buckets; others stay whole.
-HOT_ROWS = 200_000
-
-
-def hot_buckets(df: DataFrame, key: str, ts: str, bucket_ms: int, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Add ``_b``: a time bucket for rows of hot keys, 0 for every other key.
-
-    Only keys holding more than ``hot_rows`` rows are split, so sparse keys keep
-    one window partition each while a dominating key spreads over many.  The
-    per-key counts are a map-side partial aggregate; the hot-key list is at
-    most rows / hot_rows long.
-    """
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-           .select(key, F.lit(True).alias("_hot")))
-    b = F.when(F.col("_hot"), F.floor(F.col(ts) / F.lit(bucket_ms))).otherwise(F.lit(0).cast("long"))
-    return df.join(hot, key, "left").withColumn("_b", b).drop("_hot")
+DEFAULT_BUCKET_MS = 600_000
 
 
 def with_positions(df: DataFrame, key: str, ts: str, order: list[Column], bucket_ms: int = DEFAULT_BUCKET_MS,
                    sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
-                   range_on: str | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+                   range_on: str | None = None) -> DataFrame:
     """Add ``pos`` and, per entry of ``sums``/``maxes``, the running value through the row.
 
     Running sums treat nulls as 0.  With ``range_on`` the within-bucket frame is
@@ -47,7 +31,7 @@ def with_positions(df: DataFrame, key: str, ts: str, order: list[Column], bucket
     column must determine the bucket, as ``ts`` does).
     """
     sums, maxes = sums or {}, maxes or {}
-    b = hot_buckets(df, key, ts, bucket_ms, hot_rows)
+    b = df.withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms)))
     for name, c in {**sums, **maxes}.items():
         b = b.withColumn("_v_" + name, c)
     w_order = Window.partitionBy(key, "_b").orderBy(*order)

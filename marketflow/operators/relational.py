@@ -89,13 +89,17 @@ def weighted_word_count(df: DataFrame, col: str, weight: str, k: int = 3) -> Dat
     return g.orderBy(F.desc("weight"), "word").limit(k)
 
 
-def traffic_totals(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Per phone (field 2): upload (third-last field), download (second-last) and total."""
-    f = F.split(F.col(col), "\t", -1)
-    rows = lines.select(F.get(f, 1).alias("phone"), F.try_element_at(f, F.lit(-3)).try_cast("long").alias("up"),
-                        F.try_element_at(f, F.lit(-2)).try_cast("long").alias("down"))
-    g = rows.groupBy("phone").agg(F.sum("up").alias("upload"), F.sum("down").alias("download"))
-    return g.withColumn("total", F.col("upload") + F.col("download"))
+def traffic_totals(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Bytes per phone (field 2) of tab-separated lines: upload (third-last field), download (second-last) and total.
+
+    Empty fields at a line's end don't count. Lines with fewer than five fields, and lines whose upload or download
+    isn't a whole number of up to 2^31 - 1 in ASCII digits, are left out.
+    """
+    f = F.split(F.regexp_replace(col, r"\t+\z", ""), "\t", -1)
+    size = lambda i: F.when(F.element_at(f, i).rlike(r"\A[0-9]+\z"), F.element_at(f, i).try_cast("long"))
+    rows = lines.where(F.size(f) >= 5).select(F.get(f, 1).alias("phone"), size(-3).alias("up"), size(-2).alias("down"))
+    g = rows.where(F.greatest("up", "down") <= 2**31 - 1).dropna().groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return g.withColumn("total", F.col("up") + F.col("down"))
 
 
 def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
@@ -158,11 +162,18 @@ def running_reduce(df: DataFrame, key: str, order: list[Column], col: str, ts: s
                      F.max(col).over(w).alias("running_max"))
 
 
-def best_scores(grades: DataFrame, who: str = "name", course: str = "course", grade: str = "grade") -> DataFrame:
-    """Per person: distinct courses and the two best grades (one if a single course)."""
-    g = grades.groupBy(who).agg(F.count_distinct(course).alias("courses"),
-                                F.slice(F.sort_array(F.collect_list(grade), asc=False), 1, 2).alias("best"))
-    return g.withColumn("best", F.when(F.col("courses") == 1, F.slice("best", 1, 1)).otherwise(F.col("best")))
+def best_scores(results: DataFrame, who: str = "student", course: str = "course", grade: str = "grade") -> DataFrame:
+    """Per person: the number of distinct courses and the two highest grades; the second is null with a single course.
+
+    Equal grades are counted before they meet, so a person with very many results is a few rows.
+    """
+    known = results.where(F.col(grade).isNotNull())
+    courses = known.groupBy(who, course).agg(F.count("*").alias("n")).groupBy(who).agg(F.count(course).alias("courses"))
+    grades = known.groupBy(who, grade).agg(F.count("*").alias("n")).groupBy(who).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(grade).alias("g"), "n")), asc=False).alias("top"))
+    best, second = F.get("top", F.lit(0)), F.get("top", F.lit(1))
+    own = F.when(F.col("courses") > 1, F.when(best["n"] > 1, best["g"]).otherwise(second["g"]))
+    return courses.join(grades, who).select(who, "courses", best["g"].alias("best"), own.alias("second_best"))
 
 
 def new_per_day(df: DataFrame, who: str, day: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.machines import RisingTimer, TopN
 from marketflow.operators.ordered_scan import scan_by_key
-from marketflow.operators.positions import HOT_ROWS, hot_buckets
 
 
 def _prefix(key: str, order: list[Column]):
@@ -88,7 +87,7 @@ def top_two(df: DataFrame, key: str, col: str, n: int = 2) -> DataFrame:
 
 
 def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: str, n: int = 3,
-                  bucket_ms: int = 600_000, hot_rows: int = HOT_ROWS) -> DataFrame:
+                  bucket_ms: int = 3_600_000) -> DataFrame:
     """After each row, the n largest values so far (descending, repeats kept).
 
     Rows of hot keys are split per (key, time bucket).  Each bucket's n largest values come
@@ -96,7 +95,7 @@ def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: st
     those small per-bucket lists gives the n largest of all earlier buckets,
     which seeds the bucket's bounded heap.  The heaps then run in parallel.
     """
-    rows = hot_buckets(df.where(F.col(col).isNotNull()), key, ts, bucket_ms, hot_rows)
+    rows = df.where(F.col(col).isNotNull()).withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms)))
     ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(F.desc(col))))
     tops = ranked.where(F.col("_r") <= n).groupBy(key, "_b").agg(F.collect_list(col).alias("_top"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,43 +110,25 @@ def running_top_n(df: DataFrame, key: str, order: list[Column], ts: str, col: st
 
 
 def rising_alerts(df: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int = 5000,
-                  hot_rows: int = HOT_ROWS) -> DataFrame:
+                  bucket_ms: int = 600_000) -> DataFrame:
     """Alert when a key's value keeps rising without a drop for ``delay_ms``.
 
-    Keys up to ``hot_rows`` readings run one timer machine each over their
-    sorted rows.  Hot keys are cut into segments that run in parallel (see
-    ``_segmented_rising``).
-    """
-    rows = df.where(F.col(col).isNotNull())
-    # At most rows / hot_rows keys qualify, so the list is small by construction.
-    hot = [r[0] for r in rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(key).collect()]
-    schema = f"{key} string, rise_ts long, alert_ts long"
-    cold = rows.where(~F.col(key).isin(*hot)) if hot else rows
-    plain = scan_by_key(cold, key, order, lambda k: RisingTimer(k, delay_ms, ts, col), schema, [key, ts, col])
-    if not hot:
-        return plain
-    return plain.unionByName(_segmented_rising(rows.where(F.col(key).isin(*hot)), key, order, ts, col, delay_ms))
-
-
-def _segmented_rising(rows: DataFrame, key: str, order: list[Column], ts: str, col: str, delay_ms: int) -> DataFrame:
-    """Rising alerts of hot keys, one machine per segment.
-
     A reading that does not rise fires a due timer and then clears it, so the
-    state restarts after every such reading.  Segments end at one; each runs
-    its own machine seeded with the reading before the segment (0 at the
-    start of a key).
+    state restarts after every such reading.  Segments end at one and run in
+    parallel; each has its own machine seeded with the reading before the
+    segment (0 at the start of a key).
     """
     from marketflow.operators.positions import neighbour, with_positions
 
-    p = neighbour(with_positions(rows, key, ts, order, hot_rows=0), key, 1, [col], "prev_")
+    p = neighbour(with_positions(df.where(F.col(col).isNotNull()), key, ts, order, bucket_ms), key, 1, [col], "prev_")
     p = p.withColumn("_seed", F.coalesce(F.col("prev_" + col), F.lit(0)).cast("int"))
-    p = p.withColumn("_drop", F.when(F.col(col) > F.col("_seed"), 0).otherwise(1).cast("long")).drop("pos")
-    seg = with_positions(p, key, ts, order, sums={"segment_no": F.col("_drop")}, hot_rows=0)
+    p = p.withColumn("_drop", F.when(F.col(col) > F.col("_seed"), 0).otherwise(1).cast("long")).withColumnRenamed("pos", "_place")
+    # Equal readings keep their places, in the segments and in the scan.
+    seg = with_positions(p, key, ts, [F.col("_place")], bucket_ms, sums={"segment_no": F.col("_drop")})
     # A non-rising reading closes the segment it belongs to.
     seg = (seg.withColumn("segment_no", F.col("segment_no") - F.col("_drop"))
            .withColumn("_ks", F.concat_ws("#", F.col(key).cast("string"), F.col("segment_no").cast("string")))
            .withColumn("_key_out", F.col(key)))
     schema = f"{key} string, rise_ts long, alert_ts long"
-    return scan_by_key(seg, "_ks", order, lambda k: RisingTimer(k, delay_ms, ts, col), schema,
-                       ["_ks", "_key_out", ts, col, "_seed"])
+    return scan_by_key(seg, "_ks", [F.col("_place")], lambda k: RisingTimer(k, delay_ms, ts, col), schema,
+                       ["_ks", "_key_out", ts, col, "_seed", "_place"])

@@ -73,8 +73,7 @@ def session_windows(df: DataFrame, key: str, ts: str, gap_s: int, aggs: list[Col
             .select(key, F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), *names))
 
 
-def interval_islands(df: DataFrame, key: str, start: str, end: str, bucket_ms: int = 60_000,
-                     hot_rows: int | None = None) -> DataFrame:
+def interval_islands(df: DataFrame, key: str, start: str, end: str, bucket_ms: int = 600_000) -> DataFrame:
     """Number the islands of overlapping or touching [start, end] spans per key.
 
     A span opens a new island when it starts after every earlier span (by
@@ -85,13 +84,13 @@ def interval_islands(df: DataFrame, key: str, start: str, end: str, bucket_ms: i
     from marketflow.operators.positions import neighbour, with_positions
 
     order = [F.col(start), F.col(end)]
-    kw = {} if hot_rows is None else {"hot_rows": hot_rows}
-    p = with_positions(df, key, start, order, bucket_ms, maxes={"run_end": F.col(end)}, **kw)
+    p = with_positions(df, key, start, order, bucket_ms, maxes={"run_end": F.col(end)})
     p = neighbour(p, key, 1, ["run_end"], "prev_")
     opened = F.when(F.col("prev_run_end").isNull() | (F.col(start) > F.col("prev_run_end")), 1).otherwise(0).cast("long")
-    p = p.drop("pos", "run_end").withColumn("_open", opened)
-    isl = with_positions(p.drop("prev_run_end"), key, start, order, bucket_ms, sums={"island": F.col("_open")}, **kw)
-    return isl.drop("pos", "_open")
+    # Equal spans keep the places they got above; sorting by start and end again could swap them.
+    p = p.drop("run_end").withColumn("_open", opened).withColumnRenamed("pos", "_place")
+    isl = with_positions(p.drop("prev_run_end"), key, start, [F.col("_place")], bucket_ms, sums={"island": F.col("_open")})
+    return isl.drop("pos", "_open", "_place")
 
 
 def dynamic_session_stats(df: DataFrame, key: str = "id", ts: str = "ts", vc: str = "vc") -> DataFrame:

@@ -124,7 +124,8 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
     clicks = (actions.where(F.col("click_product_id").isNotNull())
               .select("click_product_id", "city_id")
               .join(F.broadcast(cities.select("city_id", "city_name", "area")), "city_id")
-              .join(products.withColumnRenamed("product_id", "click_product_id"), "click_product_id"))
+              .join(products.where(F.col("product_name").isNotNull()).withColumnRenamed("product_id", "click_product_id"), "click_product_id")
+              .where(F.col("area").isNotNull()))
     per_city = clicks.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("clicks"))
     groups = per_city.groupBy("area", "product_name").agg(F.sum("clicks").alias("clicks"))
     order = F.desc("clicks") if descending else F.asc("clicks")
@@ -201,3 +202,17 @@ def _literal_pattern(sep: str) -> str:
 def sample_rows(df: DataFrame, fraction: float = 0.1, with_replacement: bool = False, seed: int = 42) -> DataFrame:
     """A Bernoulli (or Poisson, with replacement) sample; the seed fixes it."""
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+
+
+def hot_items(behavior: DataFrame, size_s: int = 3600, slide_s: int = 300, n: int = 3) -> DataFrame:
+    """The ``n`` most viewed items of every sliding window; equal views rank by item_id.
+
+    Views are counted per slide-long pane first, and panes, not views, go to the windows that hold them.
+    """
+    pane = (F.floor(F.col("ts") / slide_s) * slide_s).alias("pane")
+    counted = behavior.where(F.col("behavior") == "pv").groupBy(pane, "item_id").agg(F.count("*").alias("views"))
+    starts = F.sequence(F.col("pane") - (size_s - slide_s), F.col("pane"), F.lit(slide_s))
+    per = counted.select(F.explode(starts).alias("start"), "item_id", "views").groupBy("start", "item_id").agg(F.sum("views").alias("views"))
+    rank = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("views"), "item_id")).cast("int")
+    return per.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + size_s).alias("window_end"), "rank", "item_id", "views")

@@ -54,3 +54,14 @@ def coupon_abuse_alerts(device_log: DataFrame, size_s: int = 300, slide_s: int =
     return best.select("mid", F.timestamp_seconds("minute").alias("alert_minute"),
                        F.timestamp_seconds("a.ws").alias("window_start"), F.timestamp_seconds("a.we").alias("window_end"),
                        F.col("a.users").alias("users"), F.col("a.items").alias("items"), F.col("a.events").alias("events"))
+
+
+def device_retention(device_log: DataFrame) -> DataFrame:
+    """Of the devices new on each day, how many launch the app again each number of days later."""
+    days = device_log.where(F.col("log_type") == "startup").select("mid", ms_to_utc_date("ts").alias("dt")).distinct()
+    first = days.groupBy("mid").agg(F.min("dt").alias("first_day"))
+    later = (days.join(first, "mid").groupBy("first_day", F.date_diff("dt", "first_day").alias("days_later"))
+             .agg(F.count("*").alias("returned")))
+    sizes = first.groupBy("first_day").agg(F.count("*").alias("devices"))
+    rate = F.round(F.col("returned").cast("decimal(15,0)") * 100 / F.col("devices").cast("decimal(15,0)"), 2).cast("decimal(5,2)")
+    return later.join(sizes, "first_day").select("first_day", "days_later", "devices", "returned", rate.alias("rate"))

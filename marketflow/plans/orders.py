@@ -88,8 +88,7 @@ def order_wide(changes_raw: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
     j = j.select(details["detail_id"], orders["order_id"], orders["user_id"], details["sku_id"], details["sku_num"],
                  details["order_price"], details["split_total_amount"], details["split_activity_amount"],
                  details["split_coupon_amount"], orders["original_total_amount"], orders["feight_fee"],
-                 orders["province_id"], orders["order_status"], orders["create_time"],
-                 details["sku_name"].alias("_detail_sku_name"))
+                 orders["province_id"], orders["order_status"], orders["create_time"])
     users = user_dim(changes_raw, as_of).drop("user_level")
     prov = dimension(changes_raw, "base_province", {"province_name": ("name", None), "province_area_code": ("area_code", None),
                                                     "province_iso_code": ("iso_code", None),
@@ -111,7 +110,7 @@ def order_wide(changes_raw: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
         "order_status", "create_time", ts_to_utc_date("create_time").alias("create_date"),
         ts_to_utc_hour("create_time").alias("create_hour"), "user_gender", "user_age", "province_name",
         "province_area_code", "province_iso_code", "province_3166_2_code",
-        F.coalesce(F.col("sku_name"), F.col("_detail_sku_name")).alias("sku_name"), "spu_id", "spu_name", "tm_id",
+        "sku_name", "spu_id", "spu_name", "tm_id",
         "tm_name", "category3_id", "category3_name")
 
 

@@ -77,3 +77,19 @@ def order_payment_timeout(events: DataFrame, within_s: int = 900) -> DataFrame:
                       F.when(paid, "paid").otherwise("timeout").alias("status"),
                       F.when(paid, F.col("next.event_time")).alias("pay_time"),
                       F.when(paid, F.col("next.tx_id")).alias("tx_id"))
+
+
+def guessed_logins(logins: DataFrame, within_s: int = 60, fewest: int = 2) -> DataFrame:
+    """Successful logins right after ``fewest`` failures or more of the same user, all less than ``within_s`` before."""
+    from marketflow.operators.positions import with_positions
+
+    won = (F.col("event_type") == "success").cast("long")
+    rows = with_positions(logins.where(F.col("event_type").isin("success", "fail")), "user_id", "event_time", [F.col("event_time"), F.col("event_type"), F.col("ip")],
+                          bucket_ms=3600, sums={"run": won})
+    rows = rows.withColumn("run", F.col("run") - won)  # a success closes the run of failures before it
+    good = rows.where(won == 1).select("user_id", "run", F.col("event_time").alias("success_time"), F.col("ip").alias("success_ip"))
+    bad = rows.where(won == 0).select("user_id", "run", "event_time")
+    near = good.join(bad, ["user_id", "run"]).where(F.col("success_time") - F.col("event_time") < within_s)
+    return (near.groupBy("user_id", "run", "success_time", "success_ip")
+            .agg(F.count("*").alias("failures"), F.min("event_time").alias("first_fail_time")).where(F.col("failures") >= fewest)
+            .select("user_id", "success_time", "success_ip", "failures", "first_fail_time"))

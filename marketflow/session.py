@@ -53,13 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and cut lineage.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  Only when it is unset (local runs and tests) a fresh private folder
-    is created and recorded in the session.
+    is.  Local runs and tests may leave it unset: a fresh private folder is then
+    created and recorded in the session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marketflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("app_log", "db_changes", "route_rules", "device_log", "visit_actions", "cities", "ad_clicks",
-              "user_behavior", "logins", "order_events", "receipts", "sensor_readings")
+              "user_behavior", "logins", "order_events", "receipts", "sensor_readings", "traffic_log", "course_results")
 
 
 def data_dir(sf: str = "sf0.01") -> str:

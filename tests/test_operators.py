@@ -113,14 +113,14 @@ def test_aggregates(spark):
     assert _set(rel.sum_of_group_maxima(df, "k", "p", "v")) == [("a", 12), ("b", 13)]
     lines = spark.createDataFrame([("x y x", 2), ("y", 5)], "t string, w int")
     assert [tuple(r) for r in rel.weighted_word_count(lines, "t", "w").collect()] == [("y", 7), ("x", 4)]
-    traffic = spark.createDataFrame([("1\t137\t1.1.1.1\tsite\t10\t20\t200",), ("2\t137\t2.2.2.2\t30\t40\t200",)], "value string")
+    traffic = spark.createDataFrame([("1\t137\t1.1.1.1\tsite\t10\t20\t200",), ("2\t137\t2.2.2.2\t30\t40\t200",)], "line string")
     assert _set(rel.traffic_totals(traffic)) == [("137", 40, 60, 100)]
 
 
 def test_best_scores_and_new_per_day(spark):
     g = spark.createDataFrame([("Mike", "m", 91), ("Mike", "e", 90), ("Rain", "m", 98), ("Ben", "m", 99),
-                               ("Ben", "e", 96), ("Ben", "p", 80)], "name string, course string, grade int")
-    assert _set(rel.best_scores(g)) == [("Ben", 3, [99, 96]), ("Mike", 2, [91, 90]), ("Rain", 1, [98])]
+                               ("Ben", "e", 96), ("Ben", "p", 80)], "student string, course string, grade int")
+    assert _set(rel.best_scores(g)) == [("Ben", 3, 99, 96), ("Mike", 2, 91, 90), ("Rain", 1, 98, None)]
     d = spark.createDataFrame([("u1", "01"), ("u2", "01"), ("u1", "02"), ("u3", "02"), ("u2", "03")], "u string, d string")
     assert _set(rel.new_per_day(d, "u", "d")) == [("01", 2), ("02", 1), ("03", 0)]
 
@@ -162,7 +162,7 @@ def test_cell_delete_scopes(spark):
                                ("2", "u", "name", 1, 5, "c")], "row_key string, family string, qualifier string, rank int, version long, value string")
     d = spark.createDataFrame([("newest", "1", "u", "name"), ("family", "2", "u", None)],
                               "scope string, row_key string, family string, qualifier string")
-    assert _set(cdc.cell_delete(v, d).select("row_key", "qualifier", "rank")) == [("1", "age", 1), ("1", "name", 2)]
+    assert _set(cdc.cell_delete(v, d).select("row_key", "qualifier", "rank")) == [("1", "age", 1), ("1", "name", 1)]
 
 
 def test_file_sources_and_sinks(spark):
@@ -206,7 +206,7 @@ def test_upsert_log_latest_wins(spark):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_hot_key_split_gives_the_same_answers(spark):
+def test_bucket_size_does_not_change_answers(spark):
     from marketflow.operators.positions import neighbour, with_positions
     from tests.compare import data_dir
 
@@ -214,14 +214,47 @@ def test_hot_key_split_gives_the_same_answers(spark):
     order = [F.col("ts"), F.col("vc").asc_nulls_first()]
     sums = {"s": F.col("vc").cast("long")}
 
-    def run(hot_rows):
-        p = with_positions(df, "id", "ts", order, sums=sums, hot_rows=hot_rows)
+    def run(bucket_ms):
+        p = with_positions(df, "id", "ts", order, sums=sums, bucket_ms=bucket_ms)
         return Counter(map(tuple, neighbour(p, "id", 1, ["s"], "p_").select("id", "ts", "vc", "pos", "s", "p_s").collect()))
-    assert run(0) == run(10**9)
-    top_split = running.running_top_n(df, "id", order, "ts", "vc", hot_rows=0, bucket_ms=60_000)
-    top_whole = running.running_top_n(df, "id", order, "ts", "vc")
+    assert run(60_000) == run(10**13)
+    top_split = running.running_top_n(df, "id", order, "ts", "vc", bucket_ms=60_000)
+    top_whole = running.running_top_n(df, "id", order, "ts", "vc", bucket_ms=10**13)
     assert Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_split.collect()) == \
         Counter((r.id, r.ts, r.vc, tuple(r.top3)) for r in top_whole.collect())
-    rise_split = running.rising_alerts(df, "id", order, "ts", "vc", 5000, hot_rows=0)
-    rise_whole = running.rising_alerts(df, "id", order, "ts", "vc", 5000)
+    rise_split = running.rising_alerts(df, "id", order, "ts", "vc", 5000, bucket_ms=60_000)
+    rise_whole = running.rising_alerts(df, "id", order, "ts", "vc", 5000, bucket_ms=10**13)
     assert Counter(map(tuple, rise_split.collect())) == Counter(map(tuple, rise_whole.collect()))
+
+
+def test_nameless_products_take_no_rank(spark):
+    from marketflow.plans.clickstream import area_top_products
+
+    clicks = spark.createDataFrame([(1, 1)] * 3 + [(2, 1)] * 2 + [(3, 1)], "click_product_id long, city_id long")
+    cities = spark.createDataFrame([(1, "Here", "North")], "city_id long, city_name string, area string")
+    products = spark.createDataFrame([(1, None), (2, "b"), (3, "c")], "product_id long, product_name string")
+    got = area_top_products(clicks, cities, products).select("product_name", "clicks", "rank")
+    assert _set(got) == [("b", 2, 1), ("c", 1, 2)]
+
+
+def test_sessions_of_repeated_readings_hold_under_shuffled_joins(spark):
+    from marketflow.operators.windows import interval_islands
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spans = [("s", t * 1000, t * 1000 + 5000) for t in (0, 0, 0, 9, 9, 14, 14, 30, 30, 30)]
+        got = interval_islands(spark.createDataFrame(spans, "k string, a long, b long").repartition(7), "k", "a", "b")
+        assert sorted((r.a // 1000, r.island) for r in got.collect()) == [(0, 1)] * 3 + [(9, 2)] * 2 + [(14, 2)] * 2 + [(30, 3)] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_guessed_logins(spark):
+    from marketflow.plans.payments import guessed_logins
+
+    rows = [(1, "x", "fail", 0), (1, "x", "fail", 50), (1, "x", "fail", 70), (1, "y", "success", 100), (1, "y", "success", 101),
+            (2, "x", "fail", 10), (2, "x", "success", 11), (3, "x", "fail", 5), (3, "x", "fail", 6), (3, "z", "success", 70)]
+    got = guessed_logins(spark.createDataFrame(rows, "user_id long, ip string, event_type string, event_time long"))
+    assert _set(got) == [(1, 100, "y", 2, 50)]
