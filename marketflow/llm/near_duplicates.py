@@ -183,17 +183,22 @@ def components(links: DataFrame) -> DataFrame:
     return settled(stars.union(stars.select(F.col("label").alias("node"), "label")).distinct())
 
 
-def linkable(sets: DataFrame, similarity: float) -> DataFrame:
-    """Texts that can have a link at all, with ``size`` and ``common``, the number of shingles that other texts have too.
+def linkable(sets: DataFrame, similarity: float, turns: int = 3) -> DataFrame:
+    """Texts that can have a link at all, with ``size`` and ``common``, the number of shingles that others of them have too.
 
-    Shingles that no other candidate has lie outside every intersection, so a heavily edited copy drops out here.
+    Shingles that no other candidate has lie outside every intersection, so a heavily edited copy drops out. Counting
+    again without the texts that dropped out rules out more; any number of ``turns`` is exact.
     """
-    single = (sets.select("text_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
-              .agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key")).where("texts = 1")
-              .groupBy("text_key").agg(F.count("*").alias("single")))
-    sized = sets.select("text_key", F.size("shingles").alias("size")).join(single, "text_key", "left")
-    sized = sized.select("text_key", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("common"))
-    return sized.where(F.col("common") >= similarity * F.col("size"))
+    alive = sets
+    for _ in range(turns):
+        single = (alive.select("text_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+                  .agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key")).where("texts = 1")
+                  .groupBy("text_key").agg(F.count("*").alias("single")))
+        sized = alive.select("text_key", F.size("shingles").alias("size")).join(single, "text_key", "left")
+        sized = sized.select("text_key", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("common"))
+        able = settled(sized.where(F.col("common") >= similarity * F.col("size")))
+        alive = sets.join(able.select("text_key"), "text_key", "left_semi")
+    return able
 
 
 def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
