@@ -228,7 +228,8 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
             lead = state.groupBy("bucket").agg(best.alias("p")).select("bucket", "p.*")
         else:
             draw = F.pmod(order, F.lit(1 << 30)) / float(1 << 30)
-            lead = state.where((F.col("n") <= 4 * pivots) | (draw < pivots / F.col("n")))
+            # Of two members that don't belong together, one at least is outside the bucket's largest component.
+            lead = state.where((F.col("label") != F.col("main")) & ((F.col("n") <= 4 * pivots) | (draw < pivots / F.col("n"))))
         lead = lead.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("text_key", "size", "common", "label")))
         most = F.least("common", "common_b")
         possible = (F.col("label") != F.col("label_b")) & (most >= similarity * (F.col("size") + F.col("size_b") - most))
@@ -242,9 +243,11 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
         if labels is None or not found.isEmpty():
             labels = components(links)
         # Buckets that have compared all their pairs are done, and so are those whose members belong together.
-        open_ = state.where(F.col("n") > (2 if pivots == 1 else 4 * pivots)).drop("label")
+        open_ = state.where(F.col("n") > (2 if pivots == 1 else 4 * pivots)).drop("label", "main")
         open_ = open_.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
-        mixed = open_.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
+        parts = open_.groupBy("bucket", "label").agg(F.count("*").alias("held")).groupBy("bucket")
+        mixed = (parts.agg(F.count("*").alias("parts"), F.max(F.struct("held", "label")).alias("most")).where("parts > 1")
+                 .select("bucket", F.col("most.label").alias("main")))
         state = settled(open_.join(mixed, "bucket"))
         if state.isEmpty():
             return labels
