@@ -157,7 +157,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2)
 
         return step
 
-    encoded = map_texts(docs.select("doc_id", "text"), make, f"doc_id {id_type(docs)}, width int, ids binary")
+    # Kept before sorting: finding the ranges reads the rows once more, which would encode every text twice.
+    encoded = settled(map_texts(docs.select("doc_id", "text"), make, f"doc_id {id_type(docs)}, width int, ids binary"))
 
     def write(batches):
         from pyspark import TaskContext

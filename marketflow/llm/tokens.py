@@ -46,7 +46,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
+        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         ids = [found[w] if w in found else self.known[w] for w in distinct]
         self.known.update((w, x) for w, x in found.items() if len(w) <= CACHED_LENGTH)
 
