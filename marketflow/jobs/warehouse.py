@@ -20,22 +20,11 @@ FACET_GENDER = "F"
 FACET_WORDS = "phone case"
 
 
-# Source tables the wide-table, statistics and dashboard jobs read.
-WAREHOUSE_TABLES = ["order_info", "order_detail", "payment_info", "user_info", "base_province", "sku_info",
-                    "spu_info", "base_trademark", "base_category3", "favor_info", "cart_info", "comment_info",
-                    "order_refund_info"]
-
-
 def _changes(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return read_table(spark, root, "db_changes")
 
 
-def _staged(spark: SparkSession, root: str) -> DataFrame:
-    """Change records of the warehouse tables, read once and stored by table."""
-    return cdc_src.stage_by_table(spark, _changes(spark, root), WAREHOUSE_TABLES)
-
-
 def normalize_changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc_src.normalize_changes(_changes(spark, root))
 
@@ -88,35 +77,32 @@ def cell_range_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_wide(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_wide(_staged(spark, root))
+    return orders.order_wide(_changes(spark, root))
 
 
 def payment_wide(spark: SparkSession, root: str) -> DataFrame:
-    return orders.payment_wide(_staged(spark, root))
+    return orders.payment_wide(_changes(spark, root))
 
 
 def sale_detail(spark: SparkSession, root: str) -> DataFrame:
-    return orders.sale_detail(_staged(spark, root))
+    return orders.sale_detail(_changes(spark, root))
 
 
 def order_revenue_facts(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_revenue_facts(_changes(spark, root))
 
 
-def _product_stats(spark: SparkSession, root: str, ch: DataFrame | None = None) -> DataFrame:
-    ch = ch if ch is not None else _staged(spark, root)
-    recs = layers.repaired_records(read_table(spark, root, "app_log"))
-    detail = layers.detail_rows(recs)
-    wide = orders.order_wide(ch)
-    pay = orders.payment_wide(ch, wide)
-    sku = orders.dimension(ch, "sku_info", {"sku_name": ("sku_name", None), "spu_id": ("spu_id", "bigint"),
-                                             "tm_id": ("tm_id", "bigint"), "category3_id": ("category3_id", "bigint")})
+def product_stats(spark: SparkSession, root: str) -> DataFrame:
+    ch = _changes(spark, root)
+    detail = layers.detail_rows(layers.repaired_records(read_table(spark, root, "app_log")))
+    wide = orders.order_lines(ch)
     return stats.product_stats(detail.where(F.col("kind") == "page"), detail.where(F.col("kind") == "display"),
-                               ch, wide, pay, sku)
+                               ch, wide, orders.paid_lines(ch, wide), orders.product_dim(ch))
 
 
-def product_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _product_stats(spark, root)
+def _order_stats(ch: DataFrame) -> DataFrame:
+    """Revenue rankings need the order measures only."""
+    return stats.order_stats(orders.order_lines(ch), orders.product_dim(ch))
 
 
 def _province_dim(ch: DataFrame) -> DataFrame:
@@ -125,8 +111,8 @@ def _province_dim(ch: DataFrame) -> DataFrame:
 
 
 def province_stats(spark: SparkSession, root: str) -> DataFrame:
-    ch = _staged(spark, root)
-    return stats.province_stats(orders.order_wide(ch), _province_dim(ch))
+    ch = _changes(spark, root)
+    return stats.province_stats(orders.order_lines(ch), _province_dim(ch))
 
 
 def realtime_order_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +121,7 @@ def realtime_order_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gmv_total(spark: SparkSession, root: str) -> DataFrame:
-    return serving.gmv_total(_product_stats(spark, root), REPORT_DAY)
+    return serving.gmv_total(_order_stats(_changes(spark, root)), REPORT_DAY)
 
 
 def _names(ch: DataFrame, table: str, key: str, field: str, alias: str) -> DataFrame:
@@ -144,20 +130,20 @@ def _names(ch: DataFrame, table: str, key: str, field: str, alias: str) -> DataF
 
 
 def top_brands(spark: SparkSession, root: str) -> DataFrame:
-    ch = _staged(spark, root)
-    return serving.top_brands(_product_stats(spark, root, ch), _names(ch, "base_trademark", "tm_id", "tm_name", "tm_name"),
+    ch = _changes(spark, root)
+    return serving.top_brands(_order_stats(ch), _names(ch, "base_trademark", "tm_id", "tm_name", "tm_name"),
                               REPORT_DAY)
 
 
 def top_categories_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    ch = _staged(spark, root)
+    ch = _changes(spark, root)
     return serving.top_categories_by_revenue(
-        _product_stats(spark, root, ch), _names(ch, "base_category3", "category3_id", "name", "category3_name"), REPORT_DAY)
+        _order_stats(ch), _names(ch, "base_category3", "category3_id", "name", "category3_name"), REPORT_DAY)
 
 
 def top_product_families(spark: SparkSession, root: str) -> DataFrame:
-    ch = _staged(spark, root)
-    return serving.top_product_families(_product_stats(spark, root, ch),
+    ch = _changes(spark, root)
+    return serving.top_product_families(_order_stats(ch),
                                         _names(ch, "spu_info", "spu_id", "spu_name", "spu_name"), REPORT_DAY)
 
 
@@ -185,15 +171,15 @@ def keyword_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_search(spark: SparkSession, root: str) -> DataFrame:
-    return serving.sale_search(orders.sale_detail(_staged(spark, root)), REPORT_DAY, SEARCH_WORDS, 1, 20)
+    return serving.sale_search(orders.sale_detail(_changes(spark, root)), REPORT_DAY, SEARCH_WORDS, 1, 20)
 
 
 def sale_demographics(spark: SparkSession, root: str) -> DataFrame:
-    return serving.sale_demographics(spark, orders.sale_detail(_staged(spark, root)), REPORT_DAY, SEARCH_WORDS)
+    return serving.sale_demographics(spark, orders.sale_detail(_changes(spark, root)), REPORT_DAY, SEARCH_WORDS)
 
 
 def faceted_sale_search(spark: SparkSession, root: str) -> DataFrame:
-    return serving.faceted_search(orders.sale_detail(_staged(spark, root)), FACET_GENDER, FACET_WORDS, "user_level")
+    return serving.faceted_search(orders.sale_detail(_changes(spark, root)), FACET_GENDER, FACET_WORDS, "user_level")
 
 
 def _devices(spark: SparkSession, root: str) -> DataFrame:

@@ -80,21 +80,31 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return left.join(right, cond, how)
 
 
-def order_wide(changes_raw: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
-    """Details within [-5 s, +15 min] of their order, with user, province and product data."""
+def order_lines(changes_raw: DataFrame) -> DataFrame:
+    """Details within [-5 s, +15 min] of their order, with the order's own columns."""
     orders = order_facts(changes_raw)
     details = detail_facts(changes_raw)
     j = interval_join(orders, details, "order_id", "order_id", "create_time", "detail_time", -5, 900)
-    j = j.select(details["detail_id"], orders["order_id"], orders["user_id"], details["sku_id"], details["sku_num"],
-                 details["order_price"], details["split_total_amount"], details["split_activity_amount"],
-                 details["split_coupon_amount"], orders["original_total_amount"], orders["feight_fee"],
-                 orders["province_id"], orders["order_status"], orders["create_time"])
+    return j.select(details["detail_id"], orders["order_id"], orders["user_id"], details["sku_id"], details["sku_num"],
+                    details["order_price"], details["split_total_amount"], details["split_activity_amount"],
+                    details["split_coupon_amount"], orders["original_total_amount"], orders["feight_fee"],
+                    orders["province_id"], orders["order_status"], orders["create_time"])
+
+
+def product_dim(changes_raw: DataFrame) -> DataFrame:
+    """Current SKUs with the ids of their product family, brand and category."""
+    return dimension(changes_raw, "sku_info", {"sku_name": ("sku_name", None), "spu_id": ("spu_id", "bigint"),
+                                               "tm_id": ("tm_id", "bigint"), "category3_id": ("category3_id", "bigint")})
+
+
+def order_wide(changes_raw: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Order lines with user, province and product data; missing dimensions give nulls."""
+    j = order_lines(changes_raw)
     users = user_dim(changes_raw, as_of).drop("user_level")
     prov = dimension(changes_raw, "base_province", {"province_name": ("name", None), "province_area_code": ("area_code", None),
                                                     "province_iso_code": ("iso_code", None),
                                                     "province_3166_2_code": ("iso_3166_2", None)})
-    sku = dimension(changes_raw, "sku_info", {"sku_name": ("sku_name", None), "spu_id": ("spu_id", "bigint"),
-                                              "tm_id": ("tm_id", "bigint"), "category3_id": ("category3_id", "bigint")})
+    sku = product_dim(changes_raw)
     spu = dimension(changes_raw, "spu_info", {"spu_name": ("spu_name", None)})
     tm = dimension(changes_raw, "base_trademark", {"tm_name": ("tm_name", None)})
     c3 = dimension(changes_raw, "base_category3", {"category3_name": ("name", None)})
@@ -114,6 +124,13 @@ def order_wide(changes_raw: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
         "tm_name", "category3_id", "category3_name")
 
 
+def paid_lines(changes_raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the payment statistics need: each payment with every line of its order paid within [-5 s, +15 min]."""
+    pay = payment_facts(changes_raw)
+    j = interval_join(lines, pay, "order_id", "order_id", "create_time", "payment_create_time", -5, 900)
+    return j.select(lines["order_id"], lines["sku_id"], lines["split_total_amount"], pay["payment_create_time"])
+
+
 def payment_wide(changes_raw: DataFrame, wide: DataFrame | None = None) -> DataFrame:
     """Each payment joined to every wide row of its order paid within [-5 s, +15 min]."""
     wide = wide if wide is not None else order_wide(changes_raw)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,12 +67,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the checkpoint root for a job's written layers."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, name)
-
-
 def ship_code() -> None:
     """Send this package's Python code to executors with each task.
 

@@ -34,42 +34,14 @@ def normalize_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_staged(changes: DataFrame) -> bool:
-    return "topic" not in changes.columns and "table" in changes.columns
-
-
 def for_table(changes: DataFrame, table: str) -> DataFrame:
     """Normalised changes of one source table.
 
-    On raw records the suffix test on ``topic`` is pushed into the Parquet
-    scan; on staged changes (see ``stage_by_table``) the table test prunes
-    whole partitions.
+    The suffix test on ``topic`` is pushed into the Parquet scan.
     """
-    if is_staged(changes):
-        return changes.where(F.col("table") == table)
     return normalize_changes(changes.where(F.col("topic").endswith("." + table))).where(F.col("table") == table)
 
 
-def stage_by_table(spark, raw: DataFrame, tables: list[str] | None = None) -> DataFrame:
-    """Normalise raw records once and store them partitioned by source table.
-
-    Jobs that need many source tables read the raw records (and their large
-    image maps) once instead of once per table; every later per-table read is
-    a partition prune.  The staged table is written to a new folder under the
-    shared checkpoint folder named by ``spark.checkpoint.dir``.
-    """
-    import uuid
-
-    from marketflow.session import scratch_path
-
-    norm = normalize_changes(raw)
-    if tables:
-        norm = norm.where(F.col("table").isin(*tables))
-    path = scratch_path(spark, f"changes-by-table-{uuid.uuid4().hex}")
-    norm.write.partitionBy("table").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _order_key() -> Column:
     return F.struct("ts_ms", "change_id")
 
