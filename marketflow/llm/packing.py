@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import id_type, map_texts, settled
-from marketflow.llm.tokens import WordEncoder, share_tokenizer
+from marketflow.llm.tokens import share_tokenizer, shared_encoder
 from marketflow.session import ship_code
 
 BLOCK = 16_384
@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def make():
-        encoder = WordEncoder(definition.value)
+        encoder = shared_encoder(definition)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = encoder.encode(batch.column("text"))

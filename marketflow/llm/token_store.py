@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import id_type, map_texts, settled
-from marketflow.llm.tokens import WordEncoder, share_tokenizer
+from marketflow.llm.tokens import share_tokenizer, shared_encoder
 from marketflow.session import checkpoint_root, ship_code
 
 SHARD_TOKENS = 4_000_000
@@ -142,7 +142,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2)
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def make():
-        encoder = WordEncoder(definition.value)
+        encoder = shared_encoder(definition)
 
         def step(batch):
             ids, counts = encoder.encode(batch.column("text"))

@@ -10,8 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-CACHED_WORDS = 500_000
-CACHED_LENGTH = 64
+CACHED_IDS = 4_000_000
+JOINED = 256
+MARK = "0"
+
+_UPPER = np.zeros(256, np.uint8)
+_UPPER[ord("A"):ord("Z") + 1] = 32
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -21,14 +25,39 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 def share_tokenizer(spark: SparkSession, path: str):
     """Broadcast the tokenizer's definition, a few MB at most, so executors need no copy of the file."""
     with open(path, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast({"definition": f.read()})
+
+
+def shared_encoder(shared) -> WordEncoder:
+    """The encoder of a broadcast tokenizer.
+
+    A Python worker keeps its copy of a broadcast value from task to task, so the encoder and the words it knows are
+    stored there.
+    """
+    held = shared.value
+    if "encoder" not in held:
+        held["encoder"] = WordEncoder(held["definition"])
+    return held["encoder"]
+
+
+def spread_words(texts: pa.Array) -> pa.Array:
+    """Texts with fewer distinct words and the same tokens: marks after a letter stand apart, A-Z are in lower case.
+
+    A capital stays before a character beyond ASCII, which may be an accent that joins it.
+    """
+    apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z0-9])([,.;:!?])", r"\1 \2")
+    _, offsets, data = apart.buffers()
+    given = np.frombuffer(data or b"", np.uint8)
+    lower = given.copy()
+    lower[:-1] |= np.where(given[1:] < 128, _UPPER[given[:-1]], 0).astype(np.uint8)
+    return pa.Array.from_buffers(apart.type, len(apart), [None, offsets, pa.py_buffer(lower)], offset=apart.offset)
 
 
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Valid for tokenizers whose tokens never span white space (word-level pre-tokenisation that drops it): the
-    ids of a text are then the ids of its white-space separated words in order.
+    Valid for tokenizers that drop white space, lower-case, and part letters and digits from the marks ``,.;:!?``:
+    the ids of a text are then the ids of its white-space separated words in order.
     """
 
     def __init__(self, definition: str):
@@ -36,26 +65,45 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.mark = self._ids([MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet, many in one text with a marking word after each."""
+        plain = [w for w in words if MARK not in w]
+        found, sizes = [self.flat], [self.sizes]
+        groups = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
+        for ids in self._ids([f" {MARK} ".join([*g, ""]) for g in groups]):
+            ends = np.flatnonzero(ids == self.mark)
+            found.append(np.delete(ids, ends))
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+        other = [w for w in words if MARK in w]
+        single = self._ids(other)
+        self.flat = np.concatenate([*found, *single])
+        self.sizes = np.concatenate([*sizes, np.array([len(x) for x in single], np.int64)])
+        self.known.update(zip(chain(plain, other), range(len(self.known), len(self.sizes))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` end to end, and the number of ids of each text; null counts as empty."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(spread_words(texts))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [found[w] if w in found else self.known[w] for w in distinct]
-        self.known.update((w, x) for w, x in found.items() if len(w) <= CACHED_LENGTH)
-
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        first = np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[word]
+        if len(self.flat) > CACHED_IDS:
+            self._forget()
+        self._learn([w for w in distinct if w not in self.known])
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        word = place[coded.indices.to_numpy(zero_copy_only=False)]
+
+        counts = self.sizes[word]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        out = flat[np.repeat(first[word] - ends[:-1], counts) + np.arange(ends[-1])]
+        first = np.cumsum(self.sizes) - self.sizes
+        out = self.flat[np.repeat(first[word] - ends[:-1], counts) + np.arange(ends[-1])]
         cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
         return out, np.diff(ends[cuts])
