@@ -215,7 +215,8 @@ def read_tokens(shards: DataFrame, folder: str) -> DataFrame:
                      pa.array(counts), pa.array([zlib.crc32(ids[b - n:b]) for b, n in zip(ends, counts)], pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    tasks = min(shards.count(), 8 * shards.sparkSession.sparkContext.defaultParallelism)  # a fixed number: the list is small, its files aren't
+    return files.repartition(max(1, tasks), "path").mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
 def store_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
