@@ -17,6 +17,7 @@ SHINGLE = 5
 BANDS, ROWS = 28, 6  # finds a pair of similarity 0.8 with probability 0.9998
 FINEST = 6  # the first interval of ranks is [0, 2 ** -FINEST)
 NO_ID = -(1 << 63)
+SKETCH = 32  # 64-bit words of a parity sketch
 
 _PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -145,19 +146,31 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def shingles_of(texts: DataFrame) -> DataFrame:
-    """``text_key`` and the shingle hashes of texts whose key is the ``wanted`` one."""
+    """``text_key``, the distinct shingle hashes and their parity sketch, of texts whose key is the ``wanted`` one.
+
+    Each shingle flips one bit of the sketch, so two sets differ in at least as many shingles as their sketches in bits.
+    """
 
     def make():
         def step(batch):
             owner, hashed, digests = shingle_sets(batch.column("text"))
+            order = np.lexsort((hashed, owner))
+            owner, hashed = owner[order], hashed[order]
+            fresh = np.ones(len(owner), bool)
+            fresh[1:] = (owner[1:] != owner[:-1]) | (hashed[1:] != hashed[:-1])
+            owner, hashed = owner[fresh], hashed[fresh]
+            bits = (mix(hashed) % np.uint64(64 * SKETCH)).astype(np.int64)
+            sketch = np.zeros(batch.num_rows * SKETCH, np.uint64)
+            np.bitwise_xor.at(sketch, owner * SKETCH + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * SKETCH, pa.int32()), pa.array(sketch.view(np.int64)))
             offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))]), pa.int32())
             sets = pa.ListArray.from_arrays(offsets, pa.array(hashed.view(np.int64)))
             keys = pa.array(np.frombuffer(b"".join(digests), "<i8"))
-            return pa.RecordBatch.from_arrays([keys, sets], ["text_key", "shingles"]).filter(pc.equal(keys, batch.column("wanted")))
+            return pa.RecordBatch.from_arrays([keys, sets, sketches], ["text_key", "shingles", "sketch"]).filter(pc.equal(keys, batch.column("wanted")))
 
         return step
 
-    return map_texts(texts, make, "text_key long, shingles array<long>")
+    return map_texts(texts, make, "text_key long, shingles array<long>, sketch array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -207,7 +220,7 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
     Texts that share a band meet in its bucket. Each bucket first compares everyone with the member that has most
     in common with others, as an original has. Buckets whose members don't all belong together by then go on with
     eight times as many members in each turn, up to all, so large groups of copies settle after few comparisons and
-    no link inside a bucket is lost. Pairs whose counts rule a link out are not compared.
+    no link inside a bucket is lost. Pairs whose counts or sketches rule a link out are not compared.
     """
     met = settled(marks.select("text_key", F.explode("bands").alias("bucket")).distinct())
     count = F.count("*").alias("n")
@@ -215,7 +228,7 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     keys = met.select("text_key").distinct().join(marks.groupBy("text_key").agg(F.min(ids).alias("id")), "text_key")
     texts = docs.select(ids.alias("id"), "text").join(keys.select("id", F.col("text_key").alias("wanted")), "id").select("wanted", "text")
-    sets = settled(shingles_of(texts).dropDuplicates(["text_key"]).withColumn("shingles", F.array_distinct("shingles")))
+    sets = settled(shingles_of(texts).dropDuplicates(["text_key"]))
     members = met.join(linkable(sets, similarity), "text_key")
     members = members.join(members.groupBy("bucket").agg(count).where("n > 1"), "bucket")
     state = settled(members.withColumn("label", F.col("text_key")))
@@ -230,9 +243,14 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
             draw = F.pmod(order, F.lit(1 << 30)) / float(1 << 30)
             # Of two members that don't belong together, one at least is outside the bucket's largest component.
             lead = state.where((F.col("label") != F.col("main")) & ((F.col("n") <= 4 * pivots) | (draw < pivots / F.col("n"))))
-        lead = lead.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("text_key", "size", "common", "label")))
+        sketched = [] if pivots == 1 else ["sketch"]
+        lead = lead.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("text_key", "size", "common", "label", *sketched)))
         most = F.least("common", "common_b")
         possible = (F.col("label") != F.col("label_b")) & (most >= similarity * (F.col("size") + F.col("size_b") - most))
+        if sketched:
+            apart = F.aggregate(F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+            both = F.col("size") + F.col("size_b")
+            possible &= both - apart >= similarity * (both + apart)
         pairs = (state.join(lead, (state["bucket"] == lead["bucket"]) & possible)
                  .select(F.least("text_key", "text_key_b").alias("a"), F.greatest("text_key", "text_key_b").alias("b")).distinct())
         shared = F.size(F.array_intersect("left", "right"))
@@ -248,7 +266,8 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
         parts = open_.groupBy("bucket", "label").agg(F.count("*").alias("held")).groupBy("bucket")
         mixed = (parts.agg(F.count("*").alias("parts"), F.max(F.struct("held", "label")).alias("most")).where("parts > 1")
                  .select("bucket", F.col("most.label").alias("main")))
-        state = settled(open_.join(mixed, "bucket"))
+        state = open_.join(mixed, "bucket")
+        state = settled(state if sketched else state.join(sets.select("text_key", "sketch"), "text_key"))
         if state.isEmpty():
             return labels
         pivots *= 8
