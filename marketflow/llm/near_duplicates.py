@@ -17,7 +17,7 @@ SHINGLE = 5
 BANDS, ROWS = 28, 6  # finds a pair of similarity 0.8 with probability 0.9998
 FINEST = 6  # the first interval of ranks is [0, 2 ** -FINEST)
 NO_ID = -(1 << 63)
-SKETCH = 32  # 64-bit words of a parity sketch
+SKETCH = 16  # 64-bit words of a parity sketch
 
 _PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -261,13 +261,12 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
         if labels is None or not found.isEmpty():
             labels = components(links)
         # Buckets that have compared all their pairs are done, and so are those whose members belong together.
-        open_ = state.where(F.col("n") > (2 if pivots == 1 else 4 * pivots)).drop("label", "main")
+        open_ = state.where(F.col("n") > (2 if pivots == 1 else 4 * pivots)).drop("label", "main", "sketch")
         open_ = open_.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
         parts = open_.groupBy("bucket", "label").agg(F.count("*").alias("held")).groupBy("bucket")
         mixed = (parts.agg(F.count("*").alias("parts"), F.max(F.struct("held", "label")).alias("most")).where("parts > 1")
                  .select("bucket", F.col("most.label").alias("main")))
-        state = open_.join(mixed, "bucket")
-        state = settled(state if sketched else state.join(sets.select("text_key", "sketch"), "text_key"))
+        state = settled(open_.join(mixed, "bucket").join(sets.select("text_key", "sketch"), "text_key"))
         if state.isEmpty():
             return labels
         pivots *= 8
