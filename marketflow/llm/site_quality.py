@@ -28,16 +28,20 @@ def features(text: str | None) -> list[float]:
             distinct, distinct * np.log1p(len(words)), 1 - len(set(lines)) / max(1, len(lines)), share(b"!"), float(not words)]
 
 
-def train(rows: np.ndarray, good: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logistic regression by Newton steps on standardised features and their squares: mean, scale and weights."""
+def train(rows: np.ndarray, good: np.ndarray, counts: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logistic regression by Newton steps on standardised features and their squares: mean, scale and weights.
+
+    Row i stands for ``counts[i]`` documents.
+    """
     x = np.hstack([rows, rows ** 2])
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+    mean = np.average(x, axis=0, weights=counts)
+    scale = np.sqrt(np.average((x - mean) ** 2, axis=0, weights=counts)) + 1e-9
     x = np.hstack([(x - mean) / scale, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
     ridge = penalty * np.diag(np.append(np.ones(len(w) - 1), 1e-3))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - good) + ridge @ w)
+        w -= np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (counts * (p - good)) + ridge @ w)
     return mean, scale, w
 
 
@@ -57,9 +61,13 @@ def with_features(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000):
-    """Train on at most ``per_class`` labelled documents of each class, drawn by a hash of the id; None without both classes."""
+    """Train on at most ``per_class`` labelled documents of each class, drawn by a hash of the id; None without both classes.
+
+    Drawn documents stand for all labelled ones of their class, so the model keeps the classes' true shares.
+    """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = [known.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     # Two classes' worth of ids at most: small enough to broadcast, so the texts need no shuffle.
     some = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     own = with_features(some.withColumn("quality", F.col("quality").cast("string")), ["quality"])
@@ -67,7 +75,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000):
     good = got.column("quality").to_pandas().astype(float).to_numpy()
     if not len(good) or good.min() == good.max():
         return None
-    return train(np.array(got.column("features").to_pylist()), good)
+    stands_for = np.array([max(1.0, sizes[k] / per_class) for k in (0, 1)])
+    return train(np.array(got.column("features").to_pylist()), good, stands_for[good.astype(int)])
 
 
 def logit(p: Column) -> Column:
@@ -89,15 +98,17 @@ def shrink(groups: DataFrame, mean: Column, name: str) -> DataFrame:
     return groups.withColumn(name, (F.col("good") + prior * mean) / (F.col("n") + prior))
 
 
-def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.2) -> DataFrame:
+def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.2,
+                 per_class: int = 5000) -> DataFrame:
     """Quality of every document row from its text, its host and its section of the host.
 
     The classifier's probabilities are summed by (host, path) and host; sparse sections shrink toward their host,
     sparse hosts toward the global rate. The final log-odds are the document's own plus what its section's
     posterior adds to the global rate. A null host or path is a group of its own; a null text counts as empty.
-    Without labels of both classes every document's own evidence is one half.
+    Without labels of both classes every document's own evidence is one half. The classifier learns from at most
+    ``per_class`` labelled documents of each class.
     """
-    model = fit(docs, labels)
+    model = fit(docs, labels, per_class)
     sites = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                         F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
     rows = with_features(sites, ["host", "path"])
