@@ -24,10 +24,11 @@ class Band:
     highest: float
 
 
-# Short texts compress badly whatever they say, and long ones repeat common words, so limits fall with length.
-WHOLE = (Band(256, 0.20, 1.25), Band(1024, 0.16, 0.95), Band(8192, 0.12, 0.85), Band(float("inf"), 0.08, 0.80))
+# Short texts compress badly whatever they say, and long ones repeat common words, so limits fall with length. The upper
+# limits lie between prose and base64 text of the same length; up to 192 bytes the two can't be told apart.
+BANDS = (Band(192, 0.20, float("inf")), Band(256, 0.20, 0.95), Band(384, 0.16, 0.88), Band(512, 0.16, 0.845), Band(1024, 0.16, 0.79),
+         Band(8192, 0.12, 0.72), Band(float("inf"), 0.08, 0.72))
 CHUNK_BYTES = 4096
-CHUNK = Band(CHUNK_BYTES, 0.12, 0.85)
 BAD_CHUNKS = 0.5
 
 
@@ -48,7 +49,8 @@ def repeated_words(words: list[bytes], size: int = 5) -> int:
     return int(np.count_nonzero(np.cumsum(edge)[:-1]))
 
 
-def within(ratio: float, band: Band) -> bool:
+def within(ratio: float, size: int) -> bool:
+    band = next(b for b in BANDS if size <= b.upto)
     return band.lowest <= ratio <= band.highest
 
 
@@ -58,9 +60,8 @@ def compression_verdict(data: bytes, press: zstandard.ZstdCompressor) -> tuple[f
         return 1.0, 0.0, True
     ratio = len(press.compress(data)) / len(data)
     chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not within(len(press.compress(c)) / CHUNK_BYTES, CHUNK) for c in chunks) / max(1, len(chunks))
-    band = next(b for b in WHOLE if len(data) <= b.upto)
-    return ratio, bad, within(ratio, band) and bad <= BAD_CHUNKS
+    bad = sum(not within(len(press.compress(c)) / CHUNK_BYTES, CHUNK_BYTES) for c in chunks) / max(1, len(chunks))
+    return ratio, bad, within(ratio, len(data)) and bad <= BAD_CHUNKS
 
 
 def rate_text(text: str | None, press: zstandard.ZstdCompressor) -> tuple:
