@@ -55,12 +55,15 @@ def within(ratio: float, size: int) -> bool:
 
 
 def compression_verdict(data: bytes, press: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of full chunks outside their band, and whether the text passes."""
+    """Ratio of the whole text, share of its bytes in chunks outside their band, and whether the text passes."""
     if not data:
         return 1.0, 0.0, True
     ratio = len(press.compress(data)) / len(data)
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not within(len(press.compress(c)) / CHUNK_BYTES, CHUNK_BYTES) for c in chunks) / max(1, len(chunks))
+    if len(data) <= CHUNK_BYTES:
+        fine = within(ratio, len(data))
+        return ratio, float(not fine), fine
+    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    bad = sum(len(c) for c in chunks if not within(len(press.compress(c)) / len(c), len(c))) / len(data)
     return ratio, bad, within(ratio, len(data)) and bad <= BAD_CHUNKS
 
 
