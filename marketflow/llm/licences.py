@@ -61,8 +61,11 @@ RULES = (
 EXTENDED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 
 _KNOWN = {text: name for name, text in SENTENCES.items()}
-_END = re.compile(r"[.;:!?](?=\s|$)|\n\s*\n|(?<=\S)\s*\b\d\.\s(?=[A-Z])|\n\s*(?:\d+\.|[-*])\s")
-_OTHER = re.compile(r"[^a-z0-9]+")
+# The word sequences that known sentences begin with, themselves included.
+_BEGINNINGS = {text[:m.start()] for text in _KNOWN for m in re.finditer(r" |$", text)}
+# Known sentences begin and end at these places only: punctuation before white space, line ends, and numbers of list items.
+_CUT = re.compile(r"[.;:!?](?=\s|$)|\n\s*(?:(?:dnl|rem|REM)\b)?|(?=\b\d\.\s+[A-Z])|(?<=\b\w\))\s")
+_OTHER = re.compile(r"[^a-z0-9\n]+")
 # Words that every known sentence has one of; texts without any are done at once.
 _HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|free software|hope that|cc0|as is|compliance", re.I)
 
@@ -70,20 +73,22 @@ _HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|free software|hope t
 def sentence_ids(text: str | None) -> list[str]:
     """Identifiers of the known sentences of a text in order.
 
-    A sentence ends at punctuation before white space, at a blank line or a list mark, so it may be wrapped over lines. A
-    single line that is a known sentence counts too, whatever stands around it.
+    A known sentence may have punctuation inside, be wrapped over lines and stand in a comment, whose marks don't count. It
+    begins and ends with a sentence, a line or a list item of the text. One that lies in another is named too.
     """
     if not text or not _HINT.search(text):
         return []
-    found = {}
-    for cut in (_END, re.compile(r"[.;:!?]*\n")):
-        at = 0
-        for end in [*((m.start(), m.end()) for m in cut.finditer(text)), (len(text), len(text))]:
-            name = _KNOWN.get(_OTHER.sub(" ", text[at:end[0]].lower()).strip()) if end[0] - at < 2000 else None
-            if name:
-                found[at + len(text[at:end[0]]) - len(text[at:end[0]].lstrip())] = name
-            at = end[1]
-    return [found[k] for k in sorted(found)]
+    parts = [x for x in map(str.strip, _OTHER.sub(" ", _CUT.sub("\n", text).lower()).split("\n")) if x]
+    found = []
+    for i, held in enumerate(parts):
+        while held in _BEGINNINGS:
+            if held in _KNOWN:
+                found.append(_KNOWN[held])
+            i += 1
+            if i == len(parts):
+                break
+            held += " " + parts[i]
+    return found
 
 
 def licences_of(ids: list[str]) -> list[str]:
