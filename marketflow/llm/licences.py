@@ -1,4 +1,8 @@
-"""Licence recognition: known licence sentences in their order name the licences of a text."""
+"""Licence recognition: known licence sentences in their order name the licences of a text.
+
+Covered are Apache 2.0, MIT, ISC, BSD with two and three clauses, GPL 2 and 3, LGPL 2, 2.1 and 3, AGPL 3, MPL 2.0, EPL 1.0 and
+2.0, the Unlicense, CC0 and CC BY, BY-SA and BY-NC 4.0, by their usual notices. Texts under other licences come back without one.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,14 @@ from pyspark.sql import DataFrame
 
 from marketflow.llm.batches import id_type, map_texts
 
+
+
+def _free(thing: str, name: str, version: str) -> str:
+    """The notice of the GNU licences that allows later versions."""
+    return (f"this {thing} is free software you can redistribute it and or modify it under the terms of the gnu {name} as published by "
+            f"the free software foundation either version {version} of the license or at your option any later version")
+
+
 # Known sentences by identifier, in normalised form: lower case, letters and digits only, single spaces.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
@@ -30,6 +42,22 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl2-notice": "this work is licensed under the gnu general public license version 2",
+    "gpl2-notice-short": "licensed under the gnu general public license version 2",
+    "gpl2-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "lgpl2-free": _free("library", "library general public license", "2"),
+    "lgpl21-free": _free("library", "lesser general public license", "2 1"),
+    "lgpl21-free-program": _free("program", "lesser general public license", "2 1"),
+    "lgpl3-free": _free("library", "lesser general public license", "3"),
+    "lgpl3-free-program": _free("program", "lesser general public license", "3"),
+    "agpl3-free": _free("program", "affero general public license", "3"),
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "epl1-notice": "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0 which accompanies this distribution and is available at http www eclipse org legal epl v10 html",
+    "epl2-notice": "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 which is available at https www eclipse org legal epl 2 0",
+    "epl2-notice-http": "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 which is available at http www eclipse org legal epl 2 0",
+    "epl2-notice-v": "this program and the accompanying materials are made available under the terms of the eclipse public license v2 0 which accompanies this distribution and is available at https www eclipse org legal epl v20 html",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-notice": "licensed under cc by 4 0",
@@ -51,6 +79,22 @@ RULES = (
     ("GPL-3.0", ("gpl3-notice-short",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
     ("GPL-2.0-or-later", ("gpl2-free", "gpl-hope")),
+    ("GPL-2.0", ("gpl2-notice",)),
+    ("GPL-2.0", ("gpl2-notice-short",)),
+    ("GPL-2.0", ("gpl2-only",)),
+    ("LGPL-2.0-or-later", ("lgpl2-free",)),
+    ("LGPL-2.1-or-later", ("lgpl21-free",)),
+    ("LGPL-2.1-or-later", ("lgpl21-free-program",)),
+    ("LGPL-3.0-or-later", ("lgpl3-free",)),
+    ("LGPL-3.0-or-later", ("lgpl3-free-program",)),
+    ("AGPL-3.0-or-later", ("agpl3-free",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("EPL-1.0", ("epl1-notice",)),
+    ("EPL-2.0", ("epl2-notice",)),
+    ("EPL-2.0", ("epl2-notice-http",)),
+    ("EPL-2.0", ("epl2-notice-v",)),
+    ("Unlicense", ("unlicense",)),
     ("MPL-2.0", ("mpl-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -67,7 +111,7 @@ _BEGINNINGS = {text[:m.start()] for text in _KNOWN for m in re.finditer(r" |$",
 _CUT = re.compile(r"[.;:!?](?=\s|$)|\n\s*(?:(?:dnl|rem|REM)\b)?|(?=\b\d\.\s+[A-Z])|(?<=\b\w\))\s")
 _OTHER = re.compile(r"[^a-z0-9\n]+")
 # Words that every known sentence has one of; texts without any are done at once.
-_HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|free software|hope that|cc0|as is|compliance", re.I)
+_HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|warrant|cc0|unencumbered", re.I)
 
 
 def sentence_ids(text: str | None) -> list[str]:
