@@ -110,6 +110,8 @@ _BEGINNINGS = {text[:m.start()] for text in _KNOWN for m in re.finditer(r" |$",
 # Known sentences begin and end at these places only: punctuation before white space, line ends, and numbers of list items.
 _CUT = re.compile(r"[.;:!?](?=\s|$)|\n\s*(?:(?:dnl|rem|REM)\b)?|(?=\b\d\.\s+[A-Z])|(?<=\b\w\))\s")
 _OTHER = re.compile(r"[^a-z0-9\n]+")
+# BSD texts put their owner's name here.
+_OWNER = re.compile(r"(?<=\bneither)\s+the\s+name\s+of\s.{1,200}?\snor\s", re.S)
 # Words that every known sentence has one of; texts without any are done at once.
 _HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|warrant|cc0|unencumbered", re.I)
 
@@ -122,7 +124,8 @@ def sentence_ids(text: str | None) -> list[str]:
     """
     if not text or not _HINT.search(text):
         return []
-    parts = [x for x in map(str.strip, _OTHER.sub(" ", _CUT.sub("\n", text).lower()).split("\n")) if x]
+    plain = _OWNER.sub(" the name of the copyright holder nor ", _OTHER.sub(" ", _CUT.sub("\n", text).lower()))
+    parts = [x for x in map(str.strip, plain.split("\n")) if x]
     found = []
     for i, held in enumerate(parts):
         while held in _BEGINNINGS:
