@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, language_model, licences, line_dedup, near_duplicates as near, packing, quality_rules, site_quality, token_store, toxicity
+from marketflow.llm import byte_pairs, decontamination, language_model, licences, line_dedup, near_duplicates as near, packing, quality_rules, site_quality, token_store, toxicity
 from marketflow.llm.tokens import tokenizer_path
 from marketflow.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its log10 probability under word counts and under a recurrent model, both learned from the corpus."""
     return language_model.score_documents(read_table(spark, root, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the number of its byte-level BPE tokens, with digests of their ids and of the text they decode to."""
+    return byte_pairs.digest_round_trip(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
