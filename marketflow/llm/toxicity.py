@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.llm.batches import id_type, map_texts
+from marketflow.llm.batches import id_type, map_texts, settled
 from marketflow.session import ship_code
 
 SIZES = (4, 5, 6)
@@ -38,55 +38,51 @@ class Model:
     bias: float
 
 
-def train(texts: list[str | None], toxic: np.ndarray, features: int = 2000, rounds: int = 300,
-          penalty: float = 1e-3, smooth: float = 1.0) -> Model:
-    """Fit the classifier to labelled texts.
+def weigh(columns: list[np.ndarray], y: np.ndarray, r: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression with an L2 penalty; both classes count equally.
 
-    Every n-gram gets r, the log ratio of its smoothed document rates in toxic and other texts. Those with the
-    most separating power (|r| times the square root of their count) become binary features scaled by r, and a
-    logistic regression with an L2 penalty weighs them. Both classes count equally. With one class only, the
-    model scores every text as that class's side of 0.5.
+    ``columns`` lists which features each text has; feature j has the value ``r[j]``.
     """
-    y = np.asarray(toxic, float)
-    if not 0 < y.sum() < len(y):
-        return Model(np.empty(0, np.uint64), np.empty(0), 1.0 if len(y) and y.all() else -1.0)
-    held = [grams(t) for t in texts]
-    sums = {}
-    for label in (1, 0):
-        merged, parts, waiting = (np.empty(0, np.uint64), np.empty(0, np.int64)), [], 0
-        own = [h for h, t in zip(held, y) if t == label]
-        for i, h in enumerate(own):
-            parts.append(h)
-            waiting += len(h)
-            if waiting > 4_000_000 or i == len(own) - 1:
-                k, c = np.unique(np.concatenate(parts), return_counts=True)
-                k, at = np.unique(np.concatenate([merged[0], k]), return_inverse=True)
-                merged, parts, waiting = (k, np.bincount(at, np.concatenate([merged[1], c])).astype(np.int64)), [], 0
-        sums[label] = merged
-    keys = np.union1d(sums[1][0], sums[0][0])
-    seen = np.zeros((2, len(keys)))
-    for label, (k, c) in sums.items():
-        seen[label, np.searchsorted(keys, k)] = c
-    r = np.log((seen[1] + smooth) / (y.sum() + 2 * smooth)) - np.log((seen[0] + smooth) / ((1 - y).sum() + 2 * smooth))
-    power = np.abs(r) * np.sqrt(seen.sum(axis=0))
-    chosen = np.sort(np.argsort(-power, kind="stable")[:features])
-    keys, r = keys[chosen], r[chosen]
-
-    columns = [np.searchsorted(keys, h[np.isin(h, keys)]) for h in held]
     row = np.repeat(np.arange(len(y)), list(map(len, columns)))
     col = np.concatenate(columns)
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     value = r[col]
-    w, bias = np.zeros(len(keys)), 0.0
-    m, v = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
+    w, bias = np.zeros(len(r)), 0.0
+    m, v = np.zeros(len(r) + 1), np.zeros(len(r) + 1)
     for t in range(1, rounds + 1):  # Adam on the full batch
         z = np.bincount(row, value * w[col], len(y)) + bias
         err = share * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y)
-        g = np.append(np.bincount(col, value * err[row], len(keys)) + penalty * w, err.sum())
+        g = np.append(np.bincount(col, value * err[row], len(r)) + penalty * w, err.sum())
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         move = 0.02 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return Model(keys, w * r, float(bias))
+    return w * r, float(bias)
+
+
+def gram_counts(sample: DataFrame) -> DataFrame:
+    """In how many toxic and in how many other texts each n-gram occurs."""
+
+    def step(batch):
+        toxic = batch.column("toxic").to_numpy() == 1
+        held = [grams(t) for t in batch.column("text").to_pylist()]
+        keys, at = np.unique(np.concatenate(held), return_inverse=True)
+        of_toxic = np.repeat(toxic, list(map(len, held)))
+        counts = [np.bincount(at[side], minlength=len(keys)) for side in (of_toxic, ~of_toxic)]
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["gram", "toxic", "other"])
+
+    parts = map_texts(sample.select("text", "toxic"), lambda: step, "gram long, toxic long, other long")
+    return parts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+
+
+def features_of(sample: DataFrame, keys: np.ndarray) -> DataFrame:
+    """Which of the sorted n-grams ``keys`` each text has, by their numbers."""
+
+    def step(batch):
+        found = [np.searchsorted(keys, g[np.isin(g, keys)]) for g in map(grams, batch.column("text").to_pylist())]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))],
+                                          ["doc_id", "toxic", "features"])
+
+    return map_texts(sample, lambda: step, f"doc_id {id_type(sample)}, toxic int, features array<int>")
 
 
 def score_text(model: Model, text: str | None) -> float:
@@ -128,20 +124,32 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, features: int = 2000, smooth: float = 1.0) -> Model:
     """Train on at most ``per_class`` labelled documents of each class, drawn by a hash of the id.
 
-    Held-out ids, null labels and labels without a document are left out; repeated labels count once.
+    Every n-gram gets r, the log ratio of its smoothed document rates in toxic and other texts. The ``features`` with
+    the most separating power (|r| times the square root of their count) become binary features scaled by r. Only
+    they and their places in the drawn texts reach the driver. Held-out ids, null labels and labels without a document
+    are left out; repeated labels count once. With one class only, every text scores that class's side of 0.5.
     """
     known = (labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     drawn = None
     for label in (0, 1):
         some = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         drawn = some if drawn is None else drawn.union(some)
     # At most two classes' worth of ids, so the small side is bounded and the texts need no shuffle.
-    got = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").toArrow().sort_by("doc_id")
-    return train(got.column("text").to_pylist(), got.column("toxic").to_numpy())
+    sample = settled(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(size) < 2:
+        return Model(np.empty(0, np.uint64), np.empty(0), 1.0 if 1 in size else -1.0)
+    rate = [F.log((F.col(c) + smooth) / (size[label] + 2 * smooth)) for c, label in (("toxic", 1), ("other", 0))]
+    best = (gram_counts(sample).select("gram", (rate[0] - rate[1]).alias("r"), (F.col("toxic") + F.col("other")).alias("n"))
+            .orderBy((F.abs("r") * F.sqrt("n")).desc(), "gram").limit(features).toArrow().sort_by("gram"))
+    keys, r = best.column("gram").to_numpy().astype(np.uint64), best.column("r").to_numpy()
+    rows = features_of(sample, keys).toArrow().sort_by("doc_id")
+    columns = [np.array(x, np.int64) for x in rows.column("features").to_pylist()]
+    return Model(keys, *weigh(columns, rows.column("toxic").to_numpy().astype(float), r))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
