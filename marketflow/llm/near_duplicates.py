@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import id_type, map_texts, settled
@@ -16,7 +16,6 @@ from marketflow.llm.batches import id_type, map_texts, settled
 SHINGLE = 5
 BANDS, ROWS = 28, 6  # finds a pair of similarity 0.8 with probability 0.9998
 FINEST = 6  # the first interval of ranks is [0, 2 ** -FINEST)
-NO_ID = -(1 << 63)
 SKETCH = 16  # 64-bit words of a parity sketch
 
 _PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
@@ -123,7 +122,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (equal for texts with the same words), and one hash per band."""
+    """``doc_id``, ``version`` (a hash of the text), ``text_key`` (equal for texts with the same words), and one hash per band."""
 
     def make():
         def step(batch):
@@ -136,13 +135,14 @@ def signatures(docs: DataFrame) -> DataFrame:
             sizes = np.bincount(owner, minlength=n)
             offsets = pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]), pa.int32())
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.frombuffer(b"".join(digests), "<i8")),
+                [batch.column("doc_id"), batch.column("version"), pa.array(np.frombuffer(b"".join(digests), "<i8")),
                  pa.ListArray.from_arrays(offsets, pa.array(bands[sizes > 0].reshape(-1).view(np.int64)))],
-                ["doc_id", "text_key", "bands"])
+                ["doc_id", "version", "text_key", "bands"])
 
         return step
 
-    return map_texts(docs.select("doc_id", "text"), make, f"doc_id {id_type(docs)}, text_key long, bands array<long>")
+    return map_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("version")), make,
+                     f"doc_id {id_type(docs)}, version long, text_key long, bands array<long>")
 
 
 def shingles_of(texts: DataFrame) -> DataFrame:
@@ -224,10 +224,15 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
     """
     met = settled(marks.select("text_key", F.explode("bands").alias("bucket")).distinct())
     count = F.count("*").alias("n")
-    met = settled(met.join(met.groupBy("bucket").agg(count).where("n > 1"), "bucket").drop("n"))
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    keys = met.select("text_key").distinct().join(marks.groupBy("text_key").agg(F.min(ids).alias("id")), "text_key")
-    texts = docs.select(ids.alias("id"), "text").join(keys.select("id", F.col("text_key").alias("wanted")), "id").select("wanted", "text")
+    # Copies meet in many buckets with the same members: one of them is enough.
+    members = [F.bit_xor(F.xxhash64("text_key", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)]
+    buckets = met.groupBy("bucket").agg(count, *members).where("n > 1").groupBy("n", "members_1", "members_2")
+    met = settled(met.join(buckets.agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"))
+    one = F.min(F.struct(F.col("doc_id").alias("id"), "version")).alias("one")
+    keys = met.select("text_key").distinct().join(marks.groupBy("text_key").agg(one), "text_key")
+    keys = keys.select(F.col("text_key").alias("wanted"), "one.*")
+    texts = docs.select("doc_id", "text").join(
+        keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("version"))).select("wanted", "text")
     sets = settled(shingles_of(texts).dropDuplicates(["text_key"]))
     members = met.join(linkable(sets, similarity), "text_key")
     members = members.join(members.groupBy("bucket").agg(count).where("n > 1"), "bucket")
@@ -272,6 +277,14 @@ def linked_texts(docs: DataFrame, marks: DataFrame, similarity: float) -> DataFr
         pivots *= 8
 
 
+def classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id``, ``version``, ``text_key`` and ``label``, equal within a class, of every document row."""
+    marks = settled(signatures(docs))
+    labels = linked_texts(docs, marks, similarity)
+    return (marks.select("doc_id", "version", "text_key").join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
+            .withColumn("label", F.coalesce("label", "text_key")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``class_id`` of every document row: the smallest doc_id among the documents it is linked to, itself included.
 
@@ -279,15 +292,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     five-word shingles have a Jaccard similarity of ``similarity`` or more; links are transitive. ``text_key``
     names the text, so a class is a set of texts plus their copies. A class of null ids only has a null class_id.
     """
-    marks = settled(signatures(docs))
-    labels = linked_texts(docs, marks, similarity)
-    rows = (marks.select("doc_id", "text_key").join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
-            .withColumn("label", F.coalesce("label", "text_key")))
+    rows = classes(docs, similarity)
     least = rows.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return rows.join(least, "label").select("doc_id", "class_id", "class_size", "text_key")
 
 
 def keep_one_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents with the smallest id of their class, with all their columns; rows with null ids stay."""
-    extra = near_duplicates(docs, similarity).where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("extra_id"), "left_anti")
+    """One document row of each class, with all its columns: one with the smallest id, or with a null id if no other has any.
+
+    Id and text together tell documents apart, so an id on several texts costs none of them, and of repeated rows
+    one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "version")).alias("first")
+    chosen = classes(docs, similarity).groupBy("label").agg(first).select("first.id", "first.version")
+    rows = docs.select(F.struct("*").alias("kept"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    same = rows["id"].eqNullSafe(chosen["id"]) & (rows["version"] == chosen["version"])
+    place = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
+    return rows.join(chosen, same, "left_semi").withColumn("place", place).where("place = 1").select("kept.*")
