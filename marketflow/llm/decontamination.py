@@ -60,7 +60,7 @@ def item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All documents (row, doc_id, n_words), occurrences (row, start, stop, window), and the windows' items."""
+    """All documents (row, doc_id, version, n_words), occurrences (row, start, stop, window), and the windows' items."""
     windows, holders = item_windows(items)
     size = F.least(F.size("words"), F.lit(SHINGLE))
     spots = windows.select("window", "words", F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("offset"))
@@ -73,13 +73,13 @@ def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
 
     # One pass over the texts: a row per document (at -1) and one per position whose shingle an item may hold.
     at = F.col("at")
-    texts = docs.select("doc_id", F.coalesce(words("text"), F.array().cast("array<string>")).alias("words")).withColumn(
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(words("text"), F.array().cast("array<string>")).alias("words")).withColumn(
         "row", F.monotonically_increasing_id())
-    spread = texts.select("row", "doc_id", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
+    spread = texts.select("row", "doc_id", "version", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
     tests = {k: (at >= 0) & (at + k <= F.size("words")) & known.maybe(shingle(at, k)) for k in sizes}
     begin = F.greatest(at - (WINDOW - SHINGLE), F.lit(0))
     found = settled(spread.where(reduce(or_, tests.values(), at < 0)).select(
-        "row", F.when(at < 0, F.col("doc_id")).alias("doc_id"), F.size("words").alias("n_words"), "at", begin.alias("begin"),
+        "row", F.when(at < 0, F.col("doc_id")).alias("doc_id"), F.when(at < 0, F.col("version")).alias("version"), F.size("words").alias("n_words"), "at", begin.alias("begin"),
         F.when(at >= 0, F.slice("words", begin + 1, at + WINDOW - begin)).alias("near"),
         F.array_compact(F.array(*(F.when(t, shingle(at, k)) for k, t in tests.items()))).alias("hashes")))
 
@@ -94,7 +94,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
                 .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
                 .where(F.slice("near", start - F.col("begin") + 1, F.size("words")) == F.col("words"))
                 .select("row", start.alias("start"), (start + F.size("words")).alias("stop"), "window"))
-    return found.where(at < 0).select("row", "doc_id", "n_words"), passages, holders
+    return found.where(at < 0).select("row", "doc_id", "version", "n_words"), passages, holders
 
 
 def covered(spans: Column) -> Column:
@@ -122,6 +122,12 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents none of whose words lies in a benchmark window, with all their columns; ids tell documents apart."""
-    bad = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    """The documents none of whose words lies in a benchmark window, with all their columns.
+
+    Id and text together tell documents apart, so null or repeated ids cost no clean document.
+    """
+    texts, passages, _ = find_passages(docs, items)
+    bad = texts.join(passages.select("row"), "row", "left_semi").select(F.col("doc_id").alias("id"), "version").distinct()
+    rows = docs.select(F.struct("*").alias("kept"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    clean = rows.join(bad, rows["id"].eqNullSafe(bad["id"]) & (rows["version"] == bad["version"]), "left_anti")
+    return clean.select("kept.*")
