@@ -102,3 +102,8 @@ def best_scores(spark: SparkSession, root: str) -> DataFrame:
 def hot_items(spark: SparkSession, root: str) -> DataFrame:
     """The three most viewed items of the past hour, for every five minutes."""
     return cs.hot_items(read_table(spark, root, "user_behavior"))
+
+
+def considered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of a category that the session had clicked two to four times in the quarter of an hour before."""
+    return cs.considered_orders(_actions(spark, root))

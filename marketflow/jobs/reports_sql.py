@@ -136,7 +136,19 @@ WITH w AS (SELECT unnest(range((ts // 300) * 300 - 3300, (ts // 300) * 300 + 1,
 SELECT make_timestamp(s * 1000000), make_timestamp((s + 3600) * 1000000), rank, item_id, views FROM r WHERE rank <= 3
 """
 
+CONSIDERED_ORDERS = _ACTIONS + """
+, a AS (SELECT DISTINCT * FROM actions WHERE session_id IS NOT NULL AND action_time IS NOT NULL),
+c AS (SELECT session_id, click_category_id AS category_id, action_time AS t,
+             row_number() OVER (PARTITION BY session_id, click_category_id ORDER BY action_time) AS k
+      FROM a WHERE click_category_id IS NOT NULL),
+o AS (SELECT session_id, unnest(list_distinct(order_category_ids)) AS category_id, action_time AS t FROM a)
+SELECT f.session_id, f.category_id, f.t AS first_click, l.t AS last_click, l.k - f.k + 1 AS clicks, o.t AS order_time
+FROM c f JOIN c l ON l.session_id = f.session_id AND l.category_id = f.category_id AND l.k BETWEEN f.k + 1 AND f.k + 3
+JOIN o ON o.session_id = f.session_id AND o.category_id = f.category_id AND o.t > l.t AND o.t < f.t + INTERVAL 15 MINUTE
+"""
+
 ORACLES = {
+    "considered_orders": CONSIDERED_ORDERS,
     "parse_visit_actions": PARSE_VISIT_ACTIONS,
     "top_categories": TOP_CATEGORIES,
     "top_sessions_per_category": TOP_SESSIONS_PER_CATEGORY,

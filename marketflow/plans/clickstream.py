@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.operators.patterns import Step, match_pattern
+
 
 def _first_n_ranked(df: DataFrame, order, n: int, rank_name: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` with a 1-based rank (a global top-k)."""
@@ -216,3 +218,20 @@ def hot_items(behavior: DataFrame, size_s: int = 3600, slide_s: int = 300, n: in
     rank = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("views"), "item_id")).cast("int")
     return per.withColumn("rank", rank).where(F.col("rank") <= n).select(
         F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + size_s).alias("window_end"), "rank", "item_id", "views")
+
+
+def considered_orders(actions: DataFrame, minutes: int = 15) -> DataFrame:
+    """Two to four successive clicks of a category, then an order of it in the same session, begun less than ``minutes`` before.
+
+    Repeated lines are one action. Every such sequence is reported, so clicks and orders stand in several.
+    """
+    seen = actions.distinct().withColumn("second", F.unix_seconds("action_time"))
+    clicks = seen.select("session_id", F.col("click_category_id").alias("category_id"), "second", F.lit(True).alias("click"))
+    ordered = F.explode(F.array_distinct("order_category_ids")).alias("category_id")
+    events = clicks.union(seen.select("session_id", ordered, "second", F.lit(False)))
+    # At the same second an order comes first, so it never counts as later than a click.
+    found = match_pattern(events, ["session_id", "category_id"], "second", [
+        Step("clicks", F.col("click"), least=2, most=4), Step("order", ~F.col("click"), after="any")], 60 * minutes, [F.col("click")])
+    return found.select("session_id", "category_id", F.timestamp_seconds("clicks_first").alias("first_click"),
+                        F.timestamp_seconds("clicks_last").alias("last_click"), F.col("clicks_n").cast("long").alias("clicks"),
+                        F.timestamp_seconds("order_first").alias("order_time"))
