@@ -1,9 +1,9 @@
 """Client log lines: strict JSON parsing with an explicit schema.
 
-A usable record is a line that parses as a strict JSON object (no single
-quotes, no truncation, no bare text) carrying a string ``common.mid`` and a
-numeric ``ts`` in epoch milliseconds.  Everything else is quarantined with its
-raw text.  The schema is explicit so the same parser serves batch reads and
+A usable record is a line that is one strict JSON object (no single quotes, no
+truncation, no text around it) with a string ``common.mid`` and a numeric
+``ts`` in epoch milliseconds.  Everything else is quarantined with its raw
+text.  The schema is explicit so the same parser serves batch reads and
 streams, and so a field of the wrong type becomes null instead of failing the
 record.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 S, L = T.StringType(), T.LongType()
 
-COMMON = T.StructType([T.StructField(n, S) for n in
+# A string field would take a number too, so the device id keeps its type.
+COMMON = T.StructType([T.StructField(n, T.VariantType() if n == "mid" else S) for n in
                        ("ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc")])
 START = T.StructType([T.StructField("entry", S), T.StructField("loading_time", L),
                       T.StructField("open_ad_id", L), T.StructField("open_ad_ms", L),
@@ -34,7 +35,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("common", COMMON), T.StructField("start", START),
     T.StructField("page", PAGE), T.StructField("displays", T.ArrayType(DISPLAY)),
     T.StructField("actions", T.ArrayType(ACTION)), T.StructField("err", ERR),
-    T.StructField("ts", L),
+    T.StructField("ts", T.DoubleType()),  # any number; whole milliseconds come out exact
 ])
 # Strict parsing: single-quoted pseudo-JSON and NaN literals are not JSON.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
@@ -44,19 +45,27 @@ RAW_LOG_SCHEMA = T.StructType([T.StructField("log_id", L), T.StructField("receiv
                                T.StructField("line", S)])
 
 
-def parse_line(line: Column) -> Column:
-    """The parsed struct of a log line (null fields where absent or mistyped)."""
-    return F.from_json(line, LOG_SCHEMA, JSON_OPTIONS)
+def _in_brackets(line: Column) -> Column:
+    """The line as an array's content: text after the object then makes it malformed."""
+    return F.concat(F.lit("["), line, F.lit("]"))
 
 
-def is_record(j: Column) -> Column:
-    return j["common"]["mid"].isNotNull() & j["ts"].isNotNull()
+def event_ms() -> Column:
+    """Event time of a parsed line in epoch milliseconds; a fraction is cut off."""
+    return F.col("j.ts").try_cast("bigint")
+
+
+def device() -> Column:
+    """Device id of a parsed line."""
+    return F.try_variant_get("j.common.mid", "$", "string")
 
 
 def parse_app_log(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``j`` (the parsed struct) and ``usable`` (a record)."""
-    j = parse_line(F.col("line"))
-    return raw.withColumn("j", j).withColumn("usable", F.coalesce(is_record(F.col("j")), F.lit(False)))
+    """Raw rows plus ``j`` (the parsed struct, null fields where absent or mistyped) and ``usable`` (a record)."""
+    found = F.from_json(_in_brackets(F.col("line")), T.ArrayType(LOG_SCHEMA), JSON_OPTIONS)
+    whole = (F.size("found") == 1) & (F.schema_of_variant("j.common.mid") == "STRING") & event_ms().isNotNull()
+    return (raw.withColumn("found", found).withColumn("j", F.get("found", F.lit(0)))
+            .withColumn("usable", F.coalesce(whole, F.lit(False))).drop("found"))
 
 
 def quarantine_reason(line: Column) -> Column:
@@ -65,9 +74,9 @@ def quarantine_reason(line: Column) -> Column:
     Only evaluated for rows that already failed the record test, so the second
     (variant) parse touches the quarantined minority only.
     """
-    v = F.try_parse_json(line)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(v.isNull() | ~is_object, F.lit("not_json")).otherwise(F.lit("missing_field"))
+    v = F.try_parse_json(_in_brackets(line))
+    one_object = F.schema_of_variant(v).startswith("ARRAY<OBJECT") & F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(one_object, F.lit("missing_field")).otherwise(F.lit("not_json"))
 
 
 def malformed_lines(raw: DataFrame) -> DataFrame:
@@ -94,10 +103,10 @@ def flatten_record(p: DataFrame) -> DataFrame:
     j = F.col("j")
     return p.select(
         "log_id", "received_at",
-        j["common"]["mid"].alias("mid"), j["common"]["uid"].alias("uid"),
+        device().alias("mid"), j["common"]["uid"].alias("uid"),
         j["common"]["is_new"].alias("claimed"), j["common"]["ch"].alias("ch"),
         j["common"]["ar"].alias("ar"), j["common"]["vc"].alias("vc"),
-        j["ts"].alias("ts_ms"), F.timestamp_millis(j["ts"]).alias("ts"),
+        event_ms().alias("ts_ms"), F.timestamp_millis(event_ms()).alias("ts"),
         j["start"].alias("start"), j["page"].alias("page"),
         j["displays"].alias("displays"), j["err"].alias("err"),
     )

@@ -32,7 +32,7 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     j = F.col("j")
     rows = applog.parse_app_log(raw).where("usable").select(
         F.sha2("line", 256).alias("digest"),
-        F.struct(F.unix_micros("received_at").alias("arrived_us"), "log_id", j["ts"].alias("ts_ms"), j["common"]["ch"].alias("key")).alias("row"))
+        F.struct(F.unix_micros("received_at").alias("arrived_us"), "log_id", applog.event_ms().alias("ts_ms"), j["common"]["ch"].alias("key")).alias("row"))
     return rows.groupBy("digest").agg(F.min("row").alias("row")).select("row.*")
 
 

@@ -117,9 +117,9 @@ def repaired_lines(raw: DataFrame, delay: str = "13 seconds") -> DataFrame:
     Redelivered copies of a line carry the same event time and are dropped
     while it is within the watermark.
     """
-    rows = (applog.parse_app_log(raw).where("usable").withColumn("ts", F.timestamp_millis(F.col("j.ts")))
+    rows = (applog.parse_app_log(raw).where("usable").withColumn("ts", F.timestamp_millis(applog.event_ms()))
             .withWatermark("ts", delay).dropDuplicatesWithinWatermark(["line"]))
-    flat = rows.select("log_id", "line", F.col("j.common.mid").alias("mid"), F.col("j.ts").alias("ts_ms"),
+    flat = rows.select("log_id", "line", applog.device().alias("mid"), applog.event_ms().alias("ts_ms"),
                        F.col("j.common.is_new").alias("claimed"))
     return ordered_stream(flat, "mid", "ts_ms", 1, ["ts_ms", "log_id"], lambda k: RepairFlag(k),
                           "log_id long, line string, is_new string", ["log_id", "line", "mid", "ts_ms", "claimed"])
