@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.plans import applog_layers as layers
-from marketflow.plans import cdc, orders, serving, stats
+from marketflow.plans import cdc, history, orders, serving, stats
 from marketflow.plans import devices as dev
 from marketflow.session import pin_utc
 from marketflow.sources import changes as cdc_src
@@ -237,3 +237,20 @@ def cogroup_orders_details(spark: SparkSession, root: str) -> DataFrame:
     lines = cdc_src.current_table(raw, "order_detail").select(field("order_id", "bigint"), detail.alias("d"))
     both = heads.unionByName(lines, allowMissingColumns=True)
     return both.groupBy("order_id").agg(F.sort_array(F.collect_list("o")).alias("orders"), F.sort_array(F.collect_list("d")).alias("details"))
+
+
+def row_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of every source row."""
+    return history.row_history(cdc_src.normalize_changes(_changes(spark, root)))
+
+
+def mispriced_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines charged at another price than the one in force when they were ordered."""
+    raw = _changes(spark, root)
+    return history.mispriced_lines(raw, cdc_src.for_table(raw, "sku_info"))
+
+
+def revenue_by_search(spark: SparkSession, root: str) -> DataFrame:
+    """Order revenue by the last phrase that each buyer had searched in the day before."""
+    pages = layers.page_rows(layers.repaired_records(read_table(spark, root, "app_log")))
+    return history.revenue_by_search(pages, orders.order_revenue_facts(_changes(spark, root)))

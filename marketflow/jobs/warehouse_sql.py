@@ -262,7 +262,37 @@ FROM b QUALIFY rank <= 10
 
 DAILY_ACTIVE_DEVICES_KEYS = "WITH x AS (SELECT 1)" + _DEVICES + "SELECT mid, dt, first_ts, log_hour, launches FROM dau"
 
+_HISTORY = "WITH " + _NORM + """
+, once AS (
+  SELECT "table", CASE WHEN op = 'delete' THEN before['id'] ELSE after['id'] END AS id, ts_ms, op, after,
+         list_sort(map_entries(after)) AS cells, min(change_id) AS change_id
+  FROM norm GROUP BY database, "table", op, before, after, ts_ms),
+states AS (
+  SELECT "table", id, ts_ms, op = 'delete' AS gone, after, CASE WHEN op <> 'delete' THEN cells END AS cells FROM once WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY "table", id, ts_ms ORDER BY change_id DESC) = 1),
+marked AS (SELECT *, lag(cells) OVER (PARTITION BY "table", id ORDER BY ts_ms) IS NOT DISTINCT FROM cells AS same FROM states),
+turns AS (SELECT *, lead(ts_ms) OVER (PARTITION BY "table", id ORDER BY ts_ms) AS until FROM marked WHERE NOT same),
+history AS (SELECT "table", id, make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to, after AS image
+            FROM turns WHERE NOT gone)
+"""
+
+ROW_HISTORY = _HISTORY + "SELECT * FROM history"
+
+MISPRICED_LINES = _HISTORY + """
+, lines AS (SELECT arg_min(after, (ts_ms, change_id)) AS a FROM norm WHERE "table" = 'order_detail' AND op = 'insert' GROUP BY after['id']),
+priced AS (
+  SELECT TRY_CAST(a['id'] AS BIGINT) AS detail_id, TRY_CAST(a['order_id'] AS BIGINT) AS order_id, TRY_CAST(a['sku_id'] AS BIGINT) AS sku_id,
+         TRY_STRPTIME(a['create_time'], '%Y-%m-%d %H:%M:%S') AS create_time, TRY_CAST(a['order_price'] AS DECIMAL(16,2)) AS order_price,
+         TRY_CAST(h.image['price'] AS DECIMAL(16,2)) AS list_price, TRY_CAST(a['sku_num'] AS BIGINT) AS sku_num, valid_from, valid_to
+  FROM lines JOIN history h ON h."table" = 'sku_info' AND h.id = a['sku_id'])
+SELECT detail_id, order_id, sku_id, create_time, order_price, list_price,
+       CAST((order_price - list_price) * sku_num AS DECIMAL(20,2)) AS difference
+FROM priced WHERE valid_from <= create_time AND (valid_to IS NULL OR create_time < valid_to) AND order_price <> list_price AND detail_id IS NOT NULL
+"""
+
 ORACLES = {
+    "row_history": ROW_HISTORY,
+    "mispriced_lines": MISPRICED_LINES,
     "normalize_changes": NORMALIZE_CHANGES,
     "materialize_current_tables": MATERIALIZE_CURRENT_TABLES,
     "route_changes_static": ROUTE_CHANGES_STATIC,
