@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from marketflow.session import ship_code
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_IDS = 3_000_000
+CACHED_IDS = 1_500_000
 NONE = np.iinfo(np.int32).max
 
 _BLANK = np.zeros(256, bool)
@@ -69,9 +70,7 @@ class PairCoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.splitter = Tokenizer.from_str(definition).pre_tokenizer
+        self.definition = definition
         parts = json.loads(definition)
         ids = parts["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"]]
@@ -94,6 +93,12 @@ class PairCoder:
         self.byte_starts = np.cumsum(self.byte_sizes) - self.byte_sizes
         self._forget()
 
+    @cached_property
+    def splitter(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition).pre_tokenizer
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
