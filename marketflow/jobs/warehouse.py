@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.plans import applog_layers as layers
 from marketflow.plans import cdc, history, orders, serving, stats
 from marketflow.plans import devices as dev
-from marketflow.session import pin_utc
+from marketflow.session import checkpoint_root, pin_utc
 from marketflow.sources import changes as cdc_src
 from marketflow.sources.changes import latest_images
-from marketflow.sources.tables import read_table
+from marketflow.sources.tables import read_table, stream_table, table_path
+from marketflow.streaming import warehouse as stream
 
 # Dashboard parameters of the stored jobs.
 REPORT_DAY = "2026-03-04"
@@ -106,8 +109,7 @@ def _order_stats(ch: DataFrame) -> DataFrame:
 
 
 def _province_dim(ch: DataFrame) -> DataFrame:
-    return orders.dimension(ch, "base_province", {"province_name": ("name", None), "area_code": ("area_code", None),
-                                                  "iso_code": ("iso_code", None), "iso_3166_2": ("iso_3166_2", None)})
+    return orders.dimension(ch, "base_province", orders.PROVINCE_FIELDS)
 
 
 def province_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +118,15 @@ def province_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realtime_order_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Batch equivalent of the layered order stream: its stored province statistics."""
-    return province_stats(spark, root)
+    """Read change records and log lines as streams through all layers of the order warehouse; its province statistics.
+
+    The stored tables stay in a new folder of the shared checkpoint directory.
+    """
+    pin_utc(spark)
+    folder = f"{checkpoint_root(spark).rstrip('/')}/orders-{uuid.uuid4().hex}"
+    stream.run_layers(stream_table(spark, root, "db_changes"), stream_table(spark, root, "app_log"),
+                      table_path(root, "route_rules"), f"{folder}/tables", f"{folder}/checkpoints")
+    return stream.province_stats_view(spark, f"{folder}/tables")
 
 
 def gmv_total(spark: SparkSession, root: str) -> DataFrame:

@@ -23,3 +23,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one raw table of the data set at ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw table, a single file or a folder of files, as a stream of its files, oldest first."""
+    # A file stream takes a plain path for a folder; a pattern may also match a single file.
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(table_path(root, f"{{{name}}}"))
