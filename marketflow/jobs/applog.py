@@ -62,11 +62,11 @@ def bounce_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_stats(spark: SparkSession, root: str) -> DataFrame:
-    return layers.visitor_stats(_recs(spark, root))
+    return layers.visitor_stats(_raw(spark, root))
 
 
 def realtime_visitor_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return layers.on_time_visitor_stats(_recs(spark, root), delay_ms=13_000)
+    return layers.on_time_visitor_stats(_raw(spark, root), delay_ms=13_000)
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:

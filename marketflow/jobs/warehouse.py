@@ -162,7 +162,7 @@ def revenue_by_province(spark: SparkSession, root: str) -> DataFrame:
 
 def _visitor_stats(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
-    return layers.visitor_stats(layers.repaired_records(read_table(spark, root, "app_log")))
+    return layers.visitor_stats(read_table(spark, root, "app_log"))
 
 
 def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:

@@ -91,17 +91,30 @@ def bounce_visits(pages: DataFrame, within_ms: int = 10_000) -> DataFrame:
     return n.where(bounce).select("log_id", "mid", "ts", "ch", "ar", "vc", "is_new", "ts_ms")
 
 
-def _stat_rows(pages: DataFrame, visits: DataFrame, bounces: DataFrame) -> DataFrame:
-    dims = ["vc", "ch", "ar", "is_new"]
-    z = F.lit(0).cast("long")
-    pv = pages.select(*dims, "ts", z.alias("uv"), F.lit(1).cast("long").alias("pv"),
-                      F.when(F.col("last_page_id").isNull(), 1).otherwise(0).cast("long").alias("sv"),
-                      z.alias("uj"), F.coalesce(F.col("during_time"), z).alias("dur"))
-    uv = visits.select(*dims, "ts", F.lit(1).cast("long").alias("uv"), z.alias("pv"), z.alias("sv"), z.alias("uj"),
-                       z.alias("dur"))
-    uj = bounces.select(*dims, "ts", z.alias("uv"), z.alias("pv"), z.alias("sv"), F.lit(1).cast("long").alias("uj"),
-                        z.alias("dur"))
-    return pv.unionByName(uv).unionByName(uj)
+def _first_marks(recs: DataFrame) -> DataFrame:
+    """Ids of the records that are a device's first claim to be new, or its first entry page of a day.
+
+    One aggregate finds both. Copies of a line need no removal first: of equal times the smallest id counts.
+    """
+    claim = F.when(F.col("claimed") == "1", F.lit("claim"))
+    entry = F.when(F.col("page").isNotNull() & F.col("page.last_page_id").isNull(), ms_to_utc_date("ts_ms").cast("string"))
+    marks = recs.select("mid", "ts_ms", "log_id", F.explode(F.array_compact(F.array(claim, entry))).alias("mark"))
+    firsts = marks.groupBy("mid", "mark").agg(F.min(F.struct("ts_ms", "log_id")).alias("f"))
+    return firsts.groupBy(F.col("f.log_id").alias("_marked")).agg(
+        F.bool_or(F.col("mark") == "claim").alias("_claim"), F.bool_or(F.col("mark") != "claim").alias("_visit"))
+
+
+def _page_stats(recs: DataFrame, firsts: DataFrame, within_ms: int = 10_000) -> DataFrame:
+    """One row per page view with what it adds to the visitor statistics; ``recs`` keeps its other columns."""
+    entry = F.col("page.last_page_id").isNull()
+    pages = (recs.where(F.col("page").isNotNull()).withColumn("_entry", entry)
+             .withColumn("dur", F.coalesce("page.during_time", F.lit(0)).cast("long")).drop("start", "page", "displays", "err")
+             .join(firsts, F.col("log_id") == F.col("_marked"), "left"))
+    is_new = F.when(F.col("claimed") == "1", F.when(F.col("_claim"), "1").otherwise("0")).when(F.col("claimed") == "0", "0")
+    n = next_within_horizon(pages.withColumn("is_new", is_new), "mid", "ts_ms", "log_id", ["_entry"], within_ms)
+    left = F.col("next").isNull() | F.col("next._entry") | (F.col("next.ts_ms") >= F.col("ts_ms") + within_ms)
+    return (n.withColumn("uv", F.coalesce("_visit", F.lit(False)).cast("long")).withColumn("pv", F.lit(1).cast("long"))
+            .withColumn("sv", F.col("_entry").cast("long")).withColumn("uj", (F.col("_entry") & left).cast("long")))
 
 
 def window_visitor_stats(rows: DataFrame, size_s: int = 10) -> DataFrame:
@@ -113,32 +126,21 @@ def window_visitor_stats(rows: DataFrame, size_s: int = 10) -> DataFrame:
                     "is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 
 
-def visitor_stats(recs: DataFrame, size_s: int = 10) -> DataFrame:
-    """10-second visitor statistics from repaired records."""
-    pages = page_rows(recs)
-    return window_visitor_stats(_stat_rows(pages, unique_visits(pages), bounce_visits(pages)), size_s)
+def visitor_stats(raw: DataFrame, size_s: int = 10) -> DataFrame:
+    """10-second visitor statistics from raw log lines, which are read twice."""
+    firsts = _first_marks(applog.records(raw, dedupe=False))
+    return window_visitor_stats(_page_stats(applog.records(raw), firsts), size_s)
 
 
-def on_time_visitor_stats(recs: DataFrame, delay_ms: int = 13_000, size_s: int = 10) -> DataFrame:
+def on_time_visitor_stats(raw: DataFrame, delay_ms: int = 13_000, size_s: int = 10) -> DataFrame:
     """Visitor statistics over rows that a streaming run would not drop as late.
 
     A row counts only when its window ends after the arrival watermark of the
     record that carries it (the largest earlier-arrived ts minus ``delay_ms``).
     Bounces are decided on all records.
     """
-    wm = arrival_watermark(recs.withColumn("_arr", F.unix_micros("received_at")), "ts_ms", "_arr", "log_id",
-                           delay_ms).select("log_id", "wm_ms")
-    pages = page_rows(recs)
-    # The record id rides through the union to look up its watermark.
-    rows = (_stat_rows_with_id(pages, unique_visits(pages), bounce_visits(pages))
-            .join(wm, "log_id", "left"))
+    recs = arrival_watermark(applog.records(raw).withColumn("_arr", F.unix_micros("received_at")), "ts_ms", "_arr", "log_id",
+                             delay_ms)
+    rows = _page_stats(recs, _first_marks(applog.records(raw, dedupe=False)))
     end_ms = (F.floor(F.unix_millis("ts") / F.lit(size_s * 1000)) + 1) * (size_s * 1000)
-    counted = rows.where(F.col("wm_ms").isNull() | (end_ms > F.col("wm_ms"))).drop("log_id", "wm_ms")
-    return window_visitor_stats(counted, size_s)
-
-
-def _stat_rows_with_id(pages: DataFrame, visits: DataFrame, bounces: DataFrame) -> DataFrame:
-    base = _stat_rows(pages.withColumn("vc", F.struct("vc", "log_id")),
-                      visits.withColumn("vc", F.struct("vc", "log_id")),
-                      bounces.withColumn("vc", F.struct("vc", "log_id")))
-    return base.withColumn("log_id", F.col("vc.log_id")).withColumn("vc", F.col("vc.vc"))
+    return window_visitor_stats(rows.where(F.col("wm_ms").isNull() | (end_ms > F.col("wm_ms"))), size_s)
