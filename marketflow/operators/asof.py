@@ -1,38 +1,25 @@
-"""As-of lookup of a switch value valid at each event time.
-
-A control stream of (ts, value) changes defines validity ranges
-``[ts_i, ts_{i+1})``.  Ranges are cut at fixed time buckets and equi-joined to
-events on the bucket, then filtered to the range: a range join that shuffles
-on the bucket and never builds pairs outside it.
-"""
+"""The value of a switch at each event's time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FAR_FUTURE_MS = 253_402_300_799_000  # 9999-12-31T23:59:59Z
-
-
-def validity_ranges(control: DataFrame, ts: str = "ts", value: str = "value") -> DataFrame:
-    """(start, end, value) ranges from ordered control changes."""
-    w = Window.orderBy(ts, value)
-    # The control stream is a low-volume switch feed; its single ordered
-    # window sees one row per switch change.
-    return control.select(F.col(ts).alias("start"), F.lead(ts).over(w).alias("end"), F.col(value).alias("value"))
+from marketflow.operators.latest import latest_before
 
 
 def asof_switch(events: DataFrame, control: DataFrame, ts: str = "ts", bucket_ms: int = 3_600_000,
-                ctl_ts: str = "ts", ctl_value: str = "value") -> DataFrame:
-    """Events with ``switch``: the latest control value at or before their time."""
-    rng = validity_ranges(control, ctl_ts, ctl_value)
-    last_ev = events.agg(F.max(ts)).collect()[0][0]
-    end = F.coalesce(F.col("end"), F.lit(max(int(last_ev or 0) + 1, 0)))
-    buckets = F.sequence(F.floor(F.col("start") / bucket_ms), F.floor((end - 1) / bucket_ms))
-    cut = rng.where(end > F.col("start")).select("start", end.alias("end"), "value", F.explode(buckets).alias("_bucket"))
-    ev = events.withColumn("_bucket", F.floor(F.col(ts) / bucket_ms))
-    joined = ev.join(cut, (ev["_bucket"] == cut["_bucket"]) & (ev[ts] >= cut["start"]) & (ev[ts] < cut["end"]), "left")
-    return joined.select(*[ev[c] for c in events.columns], cut["value"].alias("switch"))
+                ctl_ts: str = "ts", ctl_value: str = "value", spread: int = 64) -> DataFrame:
+    """Events with ``switch``: the latest control value at or before their time, null if there is none.
+
+    Of values set at the same time the largest counts. Events are dealt over ``spread`` groups in every time bucket, and
+    each group gets all control rows, which are few by nature; so no task holds all events of a stretch of time.
+    """
+    group = F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int")
+    groups = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    states = control.select(groups.alias("_group"), F.col(ctl_ts).alias(ts), F.col(ctl_value).alias("_value"))
+    found = latest_before(events.withColumn("_group", group), states, ["_group"], ts, F.col("_value"), bucket_ms, "_switch")
+    return found.select(*events.columns, F.col("_switch._value").alias("switch"))
 
 
 def apply_switch_logic(df: DataFrame, col: str = "vc") -> DataFrame:

@@ -31,6 +31,19 @@ def test_latest_state_does_not_depend_on_buckets(spark, bucket):
     assert len(rows) == len(facts) and {r.fact: r.n for r in rows} == want
 
 
+def test_switch_value_of_each_event(spark):
+    from marketflow.operators.asof import asof_switch
+
+    rng = random.Random(5)
+    control = [(rng.randint(0, 50), rng.choice("012")) for _ in range(20)] + [(60, None), (None, "1")]
+    events = [("a", rng.randint(-5, 70)) for _ in range(80)] + [("a", None), ("b", 3), ("b", 3)]
+    got = asof_switch(spark.createDataFrame(events, "id string, ts long"), spark.createDataFrame(control, "ts long, value string"),
+                      bucket_ms=10, spread=4)
+    known = [(at, value or "") for at, value in control if at is not None]
+    want = [(k, t, max((c for c in known if t is not None and c[0] <= t), default=(0, ""))[1] or None) for k, t in events]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_orders_are_credited_to_the_last_search_of_the_day_before(spark):
     at = dt.datetime(2026, 3, 3, 12, tzinfo=dt.timezone.utc)
     ms = lambda hours: int(at.timestamp() * 1000) + int(hours * 3_600_000)
