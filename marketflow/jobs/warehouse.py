@@ -12,7 +12,6 @@ from marketflow.plans import cdc, history, orders, serving, stats
 from marketflow.plans import devices as dev
 from marketflow.session import checkpoint_root, pin_utc
 from marketflow.sources import changes as cdc_src
-from marketflow.sources.changes import latest_images
 from marketflow.sources.tables import read_table, stream_table, table_path
 from marketflow.streaming import warehouse as stream
 
@@ -53,11 +52,7 @@ def maintain_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
-    u = latest_images(_changes(spark, root), "user_info", ("insert", "read", "update"))
-    a = F.col("after")
-    return u.select(a["id"].try_cast("bigint").alias("id"), a["login_name"].alias("login_name"),
-                    a["user_level"].alias("user_level"), a["birthday"].alias("birthday"), a["gender"].alias("gender"),
-                    a["operate_time"].alias("operate_time"), "ts_ms")
+    return orders.user_profiles(_changes(spark, root))
 
 
 def partition_users_by_phone(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +87,7 @@ def sale_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_revenue_facts(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_revenue_facts(_changes(spark, root))
+    return orders.order_revenue_facts(_changes(spark, root)).drop("ts_ms")
 
 
 def product_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -202,10 +202,17 @@ def with_buyers(sales: DataFrame, users: DataFrame, as_of: str = AGE_AS_OF) -> D
 
 
 def order_revenue_facts(changes_raw: DataFrame) -> DataFrame:
-    """Latest created/snapshotted image per order, stamped with date and hour."""
+    """Latest created/snapshotted image per order, stamped with date and hour, and the time of that change."""
     o = latest_images(changes_raw, "order_info", ("insert", "read"))
     ct = parse_utc_text(F.col("after")["create_time"])
     return o.select(_img("id", "order_id", "bigint"), _img("user_id", cast="bigint"),
                     _img("province_id", cast="bigint"), _img("order_status"), _img("total_amount", cast="money"),
                     ct.alias("create_time"), ts_to_utc_date(ct).alias("create_date"),
-                    ts_to_utc_hour(ct).alias("create_hour"))
+                    ts_to_utc_hour(ct).alias("create_hour"), "ts_ms")
+
+
+def user_profiles(changes_raw: DataFrame) -> DataFrame:
+    """Latest known profile per user, deleted users included, and the time of its change."""
+    u = latest_images(changes_raw, "user_info", ("insert", "read", "update"))
+    return u.select(_img("id", cast="bigint"), _img("login_name"), _img("user_level"), _img("birthday"), _img("gender"),
+                    _img("operate_time"), "ts_ms")
