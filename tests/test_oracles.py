@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import data_dir, diff, duck, duck_rows, spark_rows
 
-ORACLE_MODULES = ["sensors", "reports", "payments", "applog", "warehouse"]
+ORACLE_MODULES = ["sensors", "reports", "payments", "applog", "warehouse", "customers"]
 
 
 def _cases():
