@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.text import segment
 from marketflow.functions.timecols import ms_to_utc_date
 from marketflow.operators.lateness import arrival_watermark, classify_lateness, lateness_counts
 from marketflow.plans import applog_layers as layers
@@ -86,27 +85,18 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return _keyword_tokens(layers.page_rows(_recs(spark, root))).select("log_id", "pos", "keyword")
-
-
-def _keyword_tokens(pages: DataFrame) -> DataFrame:
-    kw = pages.where((F.col("item_type") == "keyword") & F.col("item").isNotNull())
-    return kw.select("log_id", "ts", "received_at" if "received_at" in pages.columns else F.lit(None).alias("received_at"),
-                     F.posexplode(segment("item")).alias("pos", "keyword")).withColumn("pos", F.col("pos").cast("int"))
+    return layers.keyword_tokens(layers.page_rows(_recs(spark, root))).select("log_id", "pos", "keyword")
 
 
 def keyword_stats(spark: SparkSession, root: str) -> DataFrame:
-    t = _keyword_tokens(layers.page_rows(_recs(spark, root)))
-    g = t.groupBy(F.window("ts", "10 seconds").alias("w"), "keyword").agg(F.count(F.lit(1)).alias("ct"))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
-                    F.lit("SEARCH").alias("source"), "ct")
+    return layers.keyword_stats(layers.page_rows(_recs(spark, root)))
 
 
 def per_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Keyword counts per 5-second arrival batch, as a micro-batch run computes them."""
     recs = _recs(spark, root)
     pages = layers.page_rows(recs).join(recs.select("log_id", "received_at"), "log_id")
-    t = _keyword_tokens(pages)
+    t = layers.keyword_tokens(pages)
     batch = F.window("received_at", "5 seconds")
     g = t.groupBy(batch.alias("b"), "keyword").agg(F.count(F.lit(1)).alias("count"))
     return g.select(F.col("b.start").alias("batch_start"), "keyword", "count")

@@ -13,6 +13,7 @@ from marketflow.plans import devices as dev
 from marketflow.session import checkpoint_root, pin_utc
 from marketflow.sources import changes as cdc_src
 from marketflow.sources.tables import read_table, stream_table, table_path
+from marketflow.streaming import shop
 from marketflow.streaming import warehouse as stream
 
 # Dashboard parameters of the stored jobs.
@@ -20,6 +21,8 @@ REPORT_DAY = "2026-03-04"
 SEARCH_WORDS = "pro phone"
 FACET_GENDER = "F"
 FACET_WORDS = "phone case"
+# How long after later ones an order, payment or product event may still reach the dashboard.
+DASHBOARD_DELAY = "30 days"
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +127,23 @@ def realtime_order_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream.province_stats_view(spark, f"{folder}/tables")
 
 
+def realtime_shop_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Read log lines and change records as streams, store all statistics, and show one day's panels from them.
+
+    The stored tables stay in a new folder of the shared checkpoint directory.
+    """
+    pin_utc(spark)
+    folder = f"{checkpoint_root(spark).rstrip('/')}/shop-{uuid.uuid4().hex}"
+    shop.run_shop(stream_table(spark, root, "db_changes"), stream_table(spark, root, "app_log"),
+                  table_path(root, "route_rules"), f"{folder}/tables", f"{folder}/checkpoints", DASHBOARD_DELAY)
+    return shop.panels(spark, f"{folder}/tables", REPORT_DAY)
+
+
+def product_keyword_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-second counts of the keywords in the names of clicked, carted and ordered products."""
+    return stats.product_keyword_stats(product_stats(spark, root))
+
+
 def gmv_total(spark: SparkSession, root: str) -> DataFrame:
     return serving.gmv_total(_order_stats(_changes(spark, root)), REPORT_DAY)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.text import segment
 from marketflow.functions.timecols import ms_to_utc_date
 from marketflow.operators.lateness import arrival_watermark
 from marketflow.operators.neighbours import next_within_horizon
@@ -91,15 +92,19 @@ def bounce_visits(pages: DataFrame, within_ms: int = 10_000) -> DataFrame:
     return n.where(bounce).select("log_id", "mid", "ts", "ch", "ar", "vc", "is_new", "ts_ms")
 
 
-def _first_marks(recs: DataFrame) -> DataFrame:
-    """Ids of the records that are a device's first claim to be new, or its first entry page of a day.
+def first_marks(recs: DataFrame) -> DataFrame:
+    """(mid, mark, f): each device's first claim to be new, and its first entry page of each day, as (ts_ms, log_id).
 
-    One aggregate finds both. Copies of a line need no removal first: of equal times the smallest id counts.
+    ``mark`` is 'claim' or the day. Copies of a line need no removal first: of equal times the smallest id counts.
     """
     claim = F.when(F.col("claimed") == "1", F.lit("claim"))
     entry = F.when(F.col("page").isNotNull() & F.col("page.last_page_id").isNull(), ms_to_utc_date("ts_ms").cast("string"))
     marks = recs.select("mid", "ts_ms", "log_id", F.explode(F.array_compact(F.array(claim, entry))).alias("mark"))
-    firsts = marks.groupBy("mid", "mark").agg(F.min(F.struct("ts_ms", "log_id")).alias("f"))
+    return marks.groupBy("mid", "mark").agg(F.min(F.struct("ts_ms", "log_id")).alias("f"))
+
+
+def _marked_records(firsts: DataFrame) -> DataFrame:
+    """The records of ``first_marks``, one row each, and what they are the first of."""
     return firsts.groupBy(F.col("f.log_id").alias("_marked")).agg(
         F.bool_or(F.col("mark") == "claim").alias("_claim"), F.bool_or(F.col("mark") != "claim").alias("_visit"))
 
@@ -126,10 +131,24 @@ def window_visitor_stats(rows: DataFrame, size_s: int = 10) -> DataFrame:
                     "is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 
 
-def visitor_stats(raw: DataFrame, size_s: int = 10) -> DataFrame:
-    """10-second visitor statistics from raw log lines, which are read twice."""
-    firsts = _first_marks(applog.records(raw, dedupe=False))
-    return window_visitor_stats(_page_stats(applog.records(raw), firsts), size_s)
+def visitor_stats(raw: DataFrame, size_s: int = 10, firsts: DataFrame | None = None) -> DataFrame:
+    """10-second visitor statistics from raw log lines, which are read twice unless their ``first_marks`` are given."""
+    firsts = first_marks(applog.records(raw, dedupe=False)) if firsts is None else firsts
+    return window_visitor_stats(_page_stats(applog.records(raw), _marked_records(firsts)), size_s)
+
+
+def keyword_tokens(pages: DataFrame) -> DataFrame:
+    """One row per keyword of each searched phrase, with its place in the phrase."""
+    kw = pages.where((F.col("item_type") == "keyword") & F.col("item").isNotNull())
+    return kw.select("log_id", "ts", "received_at" if "received_at" in pages.columns else F.lit(None).alias("received_at"),
+                     F.posexplode(segment("item")).alias("pos", "keyword")).withColumn("pos", F.col("pos").cast("int"))
+
+
+def keyword_stats(pages: DataFrame) -> DataFrame:
+    """10-second counts of searched keywords."""
+    g = keyword_tokens(pages).groupBy(F.window("ts", "10 seconds").alias("w"), "keyword").agg(F.count(F.lit(1)).alias("ct"))
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
+                    F.lit("SEARCH").alias("source"), "ct")
 
 
 def on_time_visitor_stats(raw: DataFrame, delay_ms: int = 13_000, size_s: int = 10) -> DataFrame:
@@ -141,6 +160,6 @@ def on_time_visitor_stats(raw: DataFrame, delay_ms: int = 13_000, size_s: int =
     """
     recs = arrival_watermark(applog.records(raw).withColumn("_arr", F.unix_micros("received_at")), "ts_ms", "_arr", "log_id",
                              delay_ms)
-    rows = _page_stats(recs, _first_marks(applog.records(raw, dedupe=False)))
+    rows = _page_stats(recs, _marked_records(first_marks(applog.records(raw, dedupe=False))))
     end_ms = (F.floor(F.unix_millis("ts") / F.lit(size_s * 1000)) + 1) * (size_s * 1000)
     return window_visitor_stats(rows.where(F.col("wm_ms").isNull() | (end_ms > F.col("wm_ms"))), size_s)
