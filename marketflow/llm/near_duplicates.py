@@ -305,7 +305,11 @@ def keep_one_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "version")).alias("first")
     chosen = classes(docs, similarity).groupBy("label").agg(first).select("first.id", "first.version")
+    # The join and the numbering share these keys, so that whole texts are shuffled once.
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    keys = [F.coalesce("id", no_id).alias("key"), F.col("id").isNull().alias("unnamed"), "version"]
     rows = docs.select(F.struct("*").alias("kept"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
-    same = rows["id"].eqNullSafe(chosen["id"]) & (rows["version"] == chosen["version"])
-    place = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
-    return rows.join(chosen, same, "left_semi").withColumn("place", place).where("place = 1").select("kept.*")
+    same = ["key", "unnamed", "version"]
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("unnamed"))
+    rows = rows.select("kept", *keys).join(chosen.select(*keys), same, "left_semi")
+    return rows.withColumn("place", place).where("place = 1").select("kept.*")
