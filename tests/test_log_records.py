@@ -46,3 +46,9 @@ def test_only_whole_objects_with_typed_fields_are_records(raw):
 
 def test_all_other_lines_are_listed_with_a_reason(raw):
     assert {r.line: r.reason for r in applog.malformed_lines(raw).collect()} == BAD
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.range(1).selectExpr("id AS log_id", "timestamp_millis(id) AS received_at", "string(id) AS line")
+    plan = applog.records(lines, dedupe=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
