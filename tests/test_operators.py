@@ -157,6 +157,21 @@ def test_map_partitions_sees_partition_ids(spark):
     assert sum(r.n for r in out) == 100 and {r.pid for r in out} == {0, 1, 2, 3}
 
 
+def test_routing_gives_each_change_once_from_one_reading(spark):
+    changes = [(1, "a", "insert", {"id": "1", "x": "2"}), (2, "a", "update", {"id": "1"}), (3, "b", "insert", None), (4, None, "insert", {}),
+               (5, "a", None, {}), (6, "a", "delete", {}), (7, "a", "insert", {"x": "3"}), (7, "a", "insert", {"x": "3"})]
+    ch = spark.createDataFrame(changes, "change_id long, table string, op string, after map<string,string>").withColumn("ts_ms", F.lit(0))
+    rules = spark.createDataFrame([("a", "insert", "dim", "t", "id, y", None, None)], "source_table string, operate_type string, "
+                                  "sink_type string, sink_table string, sink_columns string, sink_pk string, sink_extend string")
+    routed, unmatched, both = cdc.route_by_rules(ch, rules)
+    both.persist()
+    assert [(r.change_id, r.columns, r.sink_pk) for r in routed.orderBy("change_id").collect()] == [(1, {"id": "1"}, "id"), (7, {}, "id"), (7, {}, "id")]
+    assert _set(unmatched, ["change_id"]) == [(2,), (3,), (4,)]
+    for part in (routed, unmatched):
+        assert "InMemoryTableScan" in part.select("change_id")._jdf.queryExecution().executedPlan().toString()
+    both.unpersist()
+
+
 def test_cell_delete_scopes(spark):
     v = spark.createDataFrame([("1", "u", "name", 1, 20, "b"), ("1", "u", "name", 2, 10, "a"), ("1", "u", "age", 1, 20, "3"),
                                ("2", "u", "name", 1, 5, "c")], "row_key string, family string, qualifier string, rank int, version long, value string")
