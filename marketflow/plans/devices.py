coupon_abuse_alerts: build windows per minute instead of shuffling all

Symptom: the query spilled to disk on larger device logs.
Evidence: each 5-second pane was copied to the 60 windows around it, and all copies were shuffled and sorted. On the large input that made 7,770,262 rows and 111 MB of shuffle from 211,022 log rows. On a copy of 844,080 rows with a fifth of them on one device, 992 MB were spilled.
Fix: a pane is copied once per minute in which its windows end, and of a pane with a click only the time. Windows are built inside their minute's group, and only where enough accounts took coupons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 975 -> 213 s, shuffle 2.52 -> 0.37 GB, spill 0.68 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4320 -> 554 s, shuffle 14.14 -> 2.13 GB, spill 6.04 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 174 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1027 -> 187 s, shuffle 2.44 -> 0.33 GB, spill 0.71 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -28,8 +28,10 @@ def coupon_abuse_alerts(device_log: DataFrame, size_s: int = 300, slide_s: int =
     """Devices where >= ``min_users`` accounts took coupons in a window without a click.
 
     Events are first folded into slide-sized panes per device (sets of users,
-    items and event kinds), and each pane is fanned out to the size/slide
-    windows that contain it: rows are never copied per window.
+    items and event kinds). A pane is copied once for each minute in which a
+    window with it ends, not once per window, and of a pane with a click only
+    its time. The windows of a minute are built only where enough accounts took
+    coupons around it.
     """
     ev = device_log.where(F.col("log_type") == "event")
     pane = F.floor(F.col("ts") / F.lit(slide_s * 1000)) * slide_s
@@ -38,22 +40,25 @@ def coupon_abuse_alerts(device_log: DataFrame, size_s: int = 300, slide_s: int =
         F.collect_set(F.when(coupon, F.col("uid"))).alias("users"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
         F.collect_set("evid").alias("events"),
-        F.bool_or(F.col("evid") == "clickItem").alias("clicked"))
+        F.coalesce(F.bool_or(F.col("evid") == "clickItem"), F.lit(False)).alias("clicked"))
+    quiet = F.when(~F.col("clicked"), F.struct("p", "users", "items", "events"))
     n = size_s // slide_s
     starts = F.sequence(F.col("p") - (n - 1) * slide_s, F.col("p"), F.lit(slide_s).cast("long"))
-    fanned = panes.select("mid", F.explode(starts).alias("ws"), "users", "items", "events", "clicked")
-    win = fanned.groupBy("mid", "ws").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("users")))).alias("users"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("events")))).alias("events"),
-        F.bool_or("clicked").alias("clicked"))
-    alerts = win.where((F.size("users") >= min_users) & ~F.col("clicked"))
-    we = F.col("ws") + size_s
-    alerts = alerts.withColumn("we", we).withColumn("minute", F.floor(F.col("we") / 60) * 60)
-    best = alerts.groupBy("mid", "minute").agg(F.max_by(F.struct("ws", "we", "users", "items", "events"), "we").alias("a"))
+    minutes = F.array_distinct(F.transform(starts, lambda ws: F.floor((ws + size_s) / 60) * 60))
+    values = lambda name: F.array_distinct(F.flatten(F.col(f"panes.{name}")))
+    near = (panes.select("mid", F.explode(minutes).alias("minute"), quiet.alias("quiet"), F.when(F.col("clicked"), F.col("p")).alias("click"))
+            .groupBy("mid", "minute").agg(F.collect_list("quiet").alias("panes"), F.collect_list("click").alias("clicks"))
+            .where(F.size(values("users")) >= min_users))
+    first = F.ceil((F.col("minute") - size_s) / slide_s) * slide_s
+    last = F.floor((F.col("minute") + 59 - size_s) / slide_s) * slide_s
+    inside = lambda p: (p >= F.col("ws")) & (p < F.col("ws") + n * slide_s)
+    win = near.withColumn("ws", F.explode(F.sequence(first, last, F.lit(slide_s).cast("long")))).where(~F.exists("clicks", inside))
+    alerts = win.withColumn("panes", F.filter("panes", lambda x: inside(x["p"]))).where(F.size(values("users")) >= min_users)
+    best = alerts.groupBy("mid", "minute").agg(F.max_by(F.struct("ws", "panes"), "ws").alias("a"))
+    best = best.select("mid", "minute", "a.ws", "a.panes")
     return best.select("mid", F.timestamp_seconds("minute").alias("alert_minute"),
-                       F.timestamp_seconds("a.ws").alias("window_start"), F.timestamp_seconds("a.we").alias("window_end"),
-                       F.col("a.users").alias("users"), F.col("a.items").alias("items"), F.col("a.events").alias("events"))
+                       F.timestamp_seconds("ws").alias("window_start"), F.timestamp_seconds(F.col("ws") + size_s).alias("window_end"),
+                       *(F.array_sort(values(name)).alias(name) for name in ("users", "items", "events")))
 
 
 def device_retention(device_log: DataFrame) -> DataFrame:

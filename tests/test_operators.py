@@ -14,7 +14,7 @@ from marketflow.functions import columns as colfn
 from marketflow.functions import udfs
 from marketflow.operators import relational as rel
 from marketflow.operators import running, sequences, windows
-from marketflow.plans import cdc
+from marketflow.plans import cdc, devices
 from marketflow.plans.clickstream import share_remark
 from marketflow.sources import files
 
@@ -172,6 +172,21 @@ def test_routing_gives_each_change_once_from_one_reading(spark):
     both.unpersist()
 
 
+def test_coupon_alerts_keep_the_last_quiet_window_of_each_minute(spark):
+    """Made-up events: three accounts on one device, a click that ends the alerts, copies and nulls."""
+    took = [("m", 600_000, "a", "i1"), ("m", 601_000, "b", None), ("m", 700_000, "c", "i2"), ("m", 700_000, "c", "i2"), ("m", 640_000, None, "i3"),
+            (None, 600_000, "a", "i1"), ("two", 600_000, "a", "i1"), ("two", 600_000, "b", "i1")]
+    rows = [("event", mid, ts, uid, "coupon", item) for mid, ts, uid, item in took]
+    rows += [("event", "m", 800_000, "a", "clickItem", "i9"), ("event", "m", 750_000, "a", None, None), ("startup", "m", 600_000, "d", "coupon", "i1")]
+    alerts = devices.coupon_abuse_alerts(spark.createDataFrame(rows, "log_type string, mid string, ts long, uid string, evid string, itemid string"))
+    got = {(r.mid, r.m): (r.s, r.e, r.users, r["items"], r.events) for r in alerts.select(
+        "mid", "users", "items", "events", *(F.unix_seconds(c).alias(n) for c, n in (("alert_minute", "m"), ("window_start", "s"), ("window_end", "e")))).collect()}
+    full = ["a", "b", "c"], ["i1", "i2", "i3"], ["coupon"]
+    assert got == {("m", 660): (415, 715, *full), ("m", 720): (475, 775, *full), ("m", 780): (500, 800, *full)}
+    plan = alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_cell_delete_scopes(spark):
     v = spark.createDataFrame([("1", "u", "name", 1, 20, "b"), ("1", "u", "name", 2, 10, "a"), ("1", "u", "age", 1, 20, "3"),
                                ("2", "u", "name", 1, 5, "c")], "row_key string, family string, qualifier string, rank int, version long, value string")
