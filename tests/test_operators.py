@@ -195,6 +195,18 @@ def test_cell_delete_scopes(spark):
     assert _set(cdc.cell_delete(v, d).select("row_key", "qualifier", "rank")) == [("1", "age", 1), ("1", "name", 1)]
 
 
+def test_cells_keep_versions_of_changes_with_other_columns(spark):
+    """Changes of one row within a minute and across minutes, with copies and partial columns."""
+    rows = [(1, "t", 60_000, {"id": "1", "x": "a", "y": "a"}), (2, "t", 60_001, {"id": "1", "x": "b"}), (3, "t", 60_002, {"id": "1", "x": "c"}),
+            (4, "t", 60_003, {"id": "1", "x": "d"}), (5, "t", 60_003, {"x": "d", "id": "1"}), (6, "t", 200_000, {"id": "1", "y": None}),
+            (7, "u", 60_000, {"id": "1", "x": "z"}), (8, "t", 60_000, {"x": "no id"}), (9, "t", 60_000, None)]
+    changes = (spark.createDataFrame(rows, "change_id long, table string, ts_ms long, after map<string,string>")
+               .selectExpr("*", "'shop' AS database", "'insert' AS op", "cast(map() AS map<string,string>) AS before"))
+    got = _set(cdc.cell_versions(cdc.cells(changes)).where("qualifier != 'id'"), ["family", "qualifier", "rank", "version", "value"])
+    assert got == [("t", "x", 1, 60_003, "d"), ("t", "x", 2, 60_002, "c"), ("t", "y", 1, 200_000, None), ("t", "y", 2, 60_000, "a"),
+                   ("u", "x", 1, 60_000, "z")]
+
+
 def test_file_sources_and_sinks(spark):
     d = tempfile.mkdtemp(prefix="run-")
     with open(os.path.join(d, "a.txt"), "w") as f:
